@@ -8,6 +8,8 @@ write tables put them in a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,16 @@ from keytrail.operators import events as EV
 from keytrail.operators import pauses as PA
 from keytrail.operators import profile as PR
 from keytrail.operators import replay as RP
+from keytrail.operators import sessions as SE
+from keytrail.plans import feature_matrix as FM
 from keytrail.plans import log_features as LF
+from keytrail.plans import training as TR
+from keytrail.operators import validation as V
+from keytrail.sources import ingest as IN
 from keytrail.sources import tables
+from keytrail.sources.storage import checkpoint_dir, workspace
+
+log = logging.getLogger(__name__)
 
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,3 +282,211 @@ def text_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 69 text features of each session's replayed essay."""
     normalized = ES.normalize_texts(RP.replay(_keys(spark, tables_dir)))
     return LF.to_long(ES.text_features_wide(normalized), ES.TEXT_FEATURE_COLUMNS)
+
+
+# Session reports and the feature table -------------------------------------
+
+def product_to_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed essay length per keypress of each session."""
+    return RP.product_to_keys(_keys(spark, tables_dir))
+
+
+def typed_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of runs of masked letters in each session's joined literal changes."""
+    return SE.typed_word_stats(_keys(spark, tables_dir))
+
+
+def session_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session: repeats, delivery disorder, missing event numbers, NULLs and shape."""
+    return SE.session_quality_report(_keys(spark, tables_dir))
+
+
+def score_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One non-NULL score per essay id."""
+    return tables.scores(spark, tables_dir)
+
+
+def labelled_essays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's replayed essay with its score."""
+    return FM.labelled_essays(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
+
+
+def text_length_timeratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalized replayed text length per second of session time."""
+    return FM.text_length_timeratio(_keys(spark, tables_dir))
+
+
+def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wide = FM.feature_matrix_wide(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
+    if checkpoint_dir(spark):
+        return FM.write_feature_table(wide, workspace(spark, "feature_matrix"))
+    return wide
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled 207 features per session, one row per (session, feature)."""
+    return FM.feature_matrix_long(_feature_table(spark, tables_dir))
+
+
+def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input columns of the feature table, in matrix order."""
+    wide = FM.feature_matrix_wide(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
+    names = FM.model_input_columns(wide)
+    return spark.createDataFrame(list(enumerate(names)), "pos int, name string")
+
+
+# Folds, stored predictions and blending ------------------------------------
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten folds over the scored essays, stratified on score, seed 1111111."""
+    return V.stratified_folds(tables.scores(spark, tables_dir))
+
+
+def fold_split(spark: SparkSession, tables_dir: str, fold: int = 0) -> DataFrame:
+    """Training and validation roles of every scored essay for one fold."""
+    return V.fold_split(V.stratified_folds(tables.scores(spark, tables_dir)), fold)
+
+
+def oof_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored out-of-fold predictions of the three models side by side with the score."""
+    return V.oof_wide(tables.fold_predictions(spark, tables_dir), tables.scores(spark, tables_dir))
+
+
+def rmse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE of stored predictions per model and fold, and pooled per model."""
+    return V.rmse_report(tables.fold_predictions(spark, tables_dir), tables.scores(spark, tables_dir))
+
+
+def blend_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blend weights of the stored predictions, normalized to sum to one."""
+    oof = oof_wide(spark, tables_dir).where(F.col("score").isNotNull())
+    return V.weights_frame(spark, V.blend_weights(oof))
+
+
+def blended_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's weighted blend of the stored predictions; logs the pooled blend RMSE."""
+    oof = oof_wide(spark, tables_dir)
+    weights = V.blend_weights(oof.where(F.col("score").isNotNull()))
+    out = V.blended_predictions(oof, weights)
+    log.info("blend weights %s, pooled blend RMSE %s (fitted on the same rows, so optimistic)",
+             weights, V.pooled_rmse(out, "ensemble_optimized_preds"))
+    return out
+
+
+# Training and scoring -------------------------------------------------------
+
+def _labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feature_table(spark, tables_dir)
+
+
+def _presets(spark: SparkSession, tables_dir: str) -> dict:
+    return TR.load_presets(tables.model_presets(spark, tables_dir))
+
+
+def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "lgbm",
+               tree_budget: int | None = None) -> DataFrame:
+    """Per fold of one preset: training and validation rows and validation RMSE."""
+    wide = _labelled_features(spark, tables_dir)
+    feats = FM.model_input_columns(wide)
+    p = TR.preset(_presets(spark, tables_dir), preset).within(tree_budget)
+    rows = wide.where(F.col("score").isNotNull())
+    folds = V.stratified_folds(rows.select("id", "score"))
+    table = TR.prepare(rows.drop("score").join(folds, "id"), feats)
+    results = TR.fit_preset(table, feats, p)
+    return spark.createDataFrame(
+        [(preset, r.fold, r.train_rows, r.valid_rows, r.valid_rmse) for r in results],
+        "model string, fold int, train_rows bigint, valid_rows bigint, valid_rmse double")
+
+
+def _cross_validation(spark: SparkSession, tables_dir: str, tree_budget: int | None = None,
+                      presets: dict | None = None) -> "TR.CrossValidation":
+    wide = _labelled_features(spark, tables_dir)
+    feats = FM.model_input_columns(wide)
+    cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), tree_budget=tree_budget)
+    log.info("cross-validation report %s", cv.report)
+    return cv
+
+
+def oof_predictions(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
+    """Every scored session predicted by each preset's model of the fold that did not see it."""
+    cv = _cross_validation(spark, tables_dir, tree_budget)
+    return TR.stacked_predictions(cv.results)
+
+
+def cv_blend_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
+    """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table."""
+    cv = _cross_validation(spark, tables_dir, tree_budget)
+    path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
+    log.info("model bundle saved to %s", path)
+    return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
+                         "ensemble_optimized_preds")
+
+
+def text_only_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
+    """Ten-fold training and blend on the 69 text features of exported essays."""
+    wide = ES.text_features_wide(_normalized_essays(spark, tables_dir)).join(
+        tables.scores(spark, tables_dir), "id")
+    cv = TR.cross_validate(wide, ES.TEXT_FEATURE_COLUMNS, _presets(spark, tables_dir), tree_budget=tree_budget)
+    log.info("text-only cross-validation report %s", cv.report)
+    TR.save_bundle(cv, workspace(spark, "text_model_bundle"))
+    return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
+                         "ensemble_optimized_preds")
+
+
+def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fold models saved and reloaded predict exactly what they predicted before."""
+    presets = _presets(spark, tables_dir)
+    quick = TR.preset(presets, "quick")
+    tiny = {m: TR.Preset(**{**TR.asdict(quick), "name": m}) for m in V.MODELS}
+    cv = _cross_validation(spark, tables_dir, presets=tiny)
+    path = TR.save_bundle(cv, workspace(spark, "roundtrip_bundle"))
+    bundle = TR.load_bundle(spark, path)
+    wide = _labelled_features(spark, tables_dir)
+    table = TR.fill_missing(wide.select("id", *bundle.features), bundle.features)
+    parts = []
+    for m in V.MODELS:
+        for r in cv.results[m]:
+            ids = r.predictions.select("id", F.col("prediction").alias("before"))
+            again = bundle.models[m][r.fold].transform(table.join(ids.select("id"), "id"))
+            parts.append(ids.join(again.select("id", F.col("prediction").alias("after")), "id")
+                         .select("id", F.lit(m).alias("model"), "before", "after"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def score_new_sessions(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,
+                       tree_budget: int | None = None) -> DataFrame:
+    """Predicted scores of unscored sessions from a saved bundle."""
+    if bundle_path is None:
+        cv = _cross_validation(spark, tables_dir, tree_budget)
+        bundle_path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
+    bundle = TR.load_bundle(spark, bundle_path)
+    wide = _labelled_features(spark, tables_dir)
+    return TR.score(bundle, wide.where(F.col("score").isNull()))
+
+
+def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7,
+                          tree_budget: int | None = None) -> DataFrame:
+    """Random search around each preset, scored by pooled out-of-fold RMSE."""
+    wide = _labelled_features(spark, tables_dir)
+    rows = TR.search(wide, FM.model_input_columns(wide), _presets(spark, tables_dir), trials, seed,
+                     tree_budget=tree_budget)
+    return spark.createDataFrame(
+        [(r["model"], r["trial"], r["max_iter"], r["step_size"], r["max_depth"], r["min_instances_per_node"],
+          r["subsampling_rate"], r["feature_subset"], r["cv_rmse"], r["best"]) for r in rows],
+        "model string, trial int, max_iter int, step_size double, max_depth int, min_instances_per_node int, "
+        "subsampling_rate double, feature_subset double, cv_rmse double, best boolean")
+
+
+# Ingest ----------------------------------------------------------------------
+
+def keystroke_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean event table: validated, de-duplicated, quarantined rows set aside, written by session."""
+    return IN.keystroke_ingest(_keys(spark, tables_dir), workspace(spark, "keystroke_ingest"))
+
+
+def essay_text_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean essay table: one row per id, NULL texts quarantined, texts unchanged."""
+    return IN.essay_text_ingest(tables.essay_texts(spark, tables_dir), workspace(spark, "essay_text_ingest"))

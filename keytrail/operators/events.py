@@ -172,3 +172,50 @@ def segment_ids(annotated: DataFrame) -> DataFrame:
 def burst_runs(annotated: DataFrame) -> DataFrame:
     """Production and revision run ordinals of every distinct event."""
     return annotated.select("id", "event_id", "p_run", "r_run")
+
+
+def running_totals(
+    df: DataFrame,
+    order: str,
+    sums: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+) -> DataFrame:
+    """Inclusive running sums and maxima per session in `order` order.
+
+    The same chunked scan as `annotate`: each chunk of `order div chunk_size`
+    is ordered on its own and a per-chunk summary supplies what came before,
+    so a long session is spread over many tasks. `order` must be unique
+    within a session.
+    """
+    sums = sums or {}
+    maxes = maxes or {}
+    w = Window.partitionBy("id", "_ck").orderBy(order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = df.withColumn("_ck", F.expr(f"`{order}` div {int(chunk_size)}"))
+    x = x.select(
+        "*",
+        *[expr.alias(f"_v_{n}") for n, expr in sums.items()],
+        *[expr.alias(f"_m_{n}") for n, expr in maxes.items()],
+    )
+    x = x.select(
+        "*",
+        *[F.sum(f"_v_{n}").over(upto).alias(f"_ls_{n}") for n in sums],
+        *[F.max(f"_m_{n}").over(upto).alias(f"_lm_{n}") for n in maxes],
+    )
+    summary = x.groupBy("id", "_ck").agg(
+        *[F.sum(f"_v_{n}").alias(f"_cs_{n}") for n in sums],
+        *[F.max(f"_m_{n}").alias(f"_cm_{n}") for n in maxes],
+    )
+    wc = Window.partitionBy("id").orderBy("_ck").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "id", "_ck",
+        *[F.coalesce(F.sum(f"_cs_{n}").over(wc), F.lit(0)).alias(f"_os_{n}") for n in sums],
+        *[F.max(f"_cm_{n}").over(wc).alias(f"_om_{n}") for n in maxes],
+    )
+    y = x.join(summary, ["id", "_ck"], "inner")
+    return y.select(
+        *df.columns,
+        *[(F.col(f"_os_{n}") + F.coalesce(F.col(f"_ls_{n}"), F.lit(0))).alias(n) for n in sums],
+        *[F.greatest(F.col(f"_om_{n}"), F.col(f"_lm_{n}")).alias(n) for n in maxes],
+    )

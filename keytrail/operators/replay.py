@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.functions.edits import parsed_edit_columns, replay_fold_sql
-from keytrail.operators.events import deduplicate
+from keytrail.operators.events import deduplicate, is_keypress
 
 
 def parsed_edits(events: DataFrame) -> DataFrame:
@@ -29,15 +29,33 @@ def parsed_edits(events: DataFrame) -> DataFrame:
 
 def _edit_struct() -> F.Column:
     cols = parsed_edit_columns()
-    return F.struct(F.col("event_id"), *cols, F.col("cursor_position"))
+    return F.struct(
+        F.col("event_id"), *cols, F.col("cursor_position"), is_keypress().alias("keypress"),
+    )
 
 
-def replay(events: DataFrame) -> DataFrame:
+def replay(events: DataFrame, with_keypresses: bool = False) -> DataFrame:
     """One row per session: `id`, `revealed_text` ('' for a session without edits).
 
     Repeated rows are dropped inside the fold (equal event ids are adjacent
     after sorting), so the raw log needs no separate de-duplication shuffle.
+    With `with_keypresses`, also `keypresses`: distinct Input and Remove/Cut
+    events, which are always editing events and so are in the same array.
     """
     edit = F.when(F.col("activity") != "Nonproduction", _edit_struct())
     collected = events.groupBy("id").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
-    return collected.select("id", F.expr(replay_fold_sql("edits")).alias("revealed_text"))
+    cols = [F.col("id"), F.expr(replay_fold_sql("edits")).alias("revealed_text")]
+    if with_keypresses:
+        kp_ids = F.transform(F.filter("edits", lambda e: e["keypress"]), lambda e: e["event_id"])
+        cols.append(F.size(F.array_distinct(kp_ids)).cast("long").alias("keypresses"))
+    return collected.select(*cols)
+
+
+def product_to_keys(events: DataFrame) -> DataFrame:
+    """Replayed text length per keypress; NULL for a session without keypresses."""
+    r = replay(events, with_keypresses=True)
+    return r.select(
+        "id",
+        F.try_divide(F.char_length("revealed_text").cast("double"), F.col("keypresses").cast("double"))
+        .alias("product_to_keys"),
+    )
