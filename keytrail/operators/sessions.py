@@ -32,7 +32,8 @@ def typed_word_runs(events: DataFrame) -> DataFrame:
         F.when(~all_q & (inner_n > 0), F.slice(runs, F.when(lead > 0, 2).otherwise(1), inner_n)).alias("inner"),
     )
     ranked = running_totals(rows, "event_id", sums={"breaks": (~F.col("all_q")).cast("long")})
-    inner = ranked.select("id", F.explode("inner").cast("long").alias("run_length"))
+    inner = ranked.select("id", F.explode("inner").alias("run_length")).select(
+        "id", F.col("run_length").cast("long").alias("run_length"))
     pieces = ranked.select(
         "id",
         F.explode(F.array(
