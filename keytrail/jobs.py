@@ -31,6 +31,11 @@ from keytrail.sources.storage import checkpoint_dir, workspace
 
 log = logging.getLogger(__name__)
 
+# Trees per fold model when a job is run as is. MLlib fits trees one after
+# another, so the presets' full counts (up to 2,500 trees x 10 folds) are kept
+# for explicit runs with `tree_budget=None`; the budget keeps trees x step.
+TREE_BUDGET = 20
+
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.keystrokes(spark, tables_dir)
@@ -53,6 +58,10 @@ def _normalized_essays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ES.normalize_texts(_essays(spark, tables_dir))
 
 
+def _measured_essays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ES.measured(_normalized_essays(spark, tables_dir))
+
+
 # Event-level queries -------------------------------------------------------
 
 def distinct_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,65 +215,65 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, newlines and share of masked letters of each essay."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.text_counts_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.text_counts_cols())
 
 
 def whitespace_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word count, mean word length and lexical diversity of white-space tokens."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.whitespace_word_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.whitespace_word_cols())
 
 
 def punctuation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quotes, question and exclamation marks, commas, dots, colons and semicolons."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.punctuation_count_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.punctuation_count_cols())
 
 
 def punctuation_mistakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spacing mistakes around dots and commas and their share of sentence marks."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.mistake_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.mistake_cols())
 
 
 def unique_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lower-cased words of each essay."""
-    return _normalized_essays(spark, tables_dir).select("id", ES.unique_word_count_col())
+    return _measured_essays(spark, tables_dir).select("id", ES.unique_word_count_col())
 
 
 def punctuation_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of the 32 ASCII punctuation marks in each essay."""
-    return _normalized_essays(spark, tables_dir).select("id", ES.punctuation_total_col())
+    return _measured_essays(spark, tables_dir).select("id", ES.punctuation_total_col())
 
 
 def readability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Automated readability index, McAlpine EFLAW and Coleman-Liau of each essay."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.readability_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.readability_cols())
 
 
 def unpunctuated_line_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line breaks not preceded by punctuation in each essay."""
-    return _normalized_essays(spark, tables_dir).select("id", ES.unpunctuated_line_breaks_col())
+    return _measured_essays(spark, tables_dir).select("id", ES.unpunctuated_line_breaks_col())
 
 
 def word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of word lengths of each essay with at least one word."""
-    out = _normalized_essays(spark, tables_dir).select("id", *ES.word_stat_cols())
+    out = _measured_essays(spark, tables_dir).select("id", *ES.word_stat_cols())
     return out.where(F.col("word_len_count").isNotNull())
 
 
 def sentence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of sentence lengths and word counts of each essay with a sentence."""
-    out = _normalized_essays(spark, tables_dir).select("id", *ES.sentence_stat_cols())
+    out = _measured_essays(spark, tables_dir).select("id", *ES.sentence_stat_cols())
     return out.where(F.col("sent_count").isNotNull())
 
 
 def paragraph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of paragraph lengths, word and sentence counts of each essay with a paragraph."""
-    out = _normalized_essays(spark, tables_dir).select("id", *ES.paragraph_stat_cols())
+    out = _measured_essays(spark, tables_dir).select("id", *ES.paragraph_stat_cols())
     return out.where(F.col("paragraph_count").isNotNull())
 
 
 def unit_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20th and 80th percentiles and means of word, sentence and paragraph measures."""
-    return _normalized_essays(spark, tables_dir).select("id", *ES.unit_percentile_cols())
+    return _measured_essays(spark, tables_dir).select("id", *ES.unit_percentile_cols())
 
 
 def text_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +393,7 @@ def _presets(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "lgbm",
-               tree_budget: int | None = None) -> DataFrame:
+               tree_budget: int | None = TREE_BUDGET) -> DataFrame:
     """Per fold of one preset: training and validation rows and validation RMSE."""
     wide = _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
@@ -398,7 +407,7 @@ def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "lgbm",
         "model string, fold int, train_rows bigint, valid_rows bigint, valid_rmse double")
 
 
-def _cross_validation(spark: SparkSession, tables_dir: str, tree_budget: int | None = None,
+def _cross_validation(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET,
                       presets: dict | None = None) -> "TR.CrossValidation":
     wide = _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
@@ -407,22 +416,28 @@ def _cross_validation(spark: SparkSession, tables_dir: str, tree_budget: int | N
     return cv
 
 
-def oof_predictions(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
+def oof_predictions(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
     """Every scored session predicted by each preset's model of the fold that did not see it."""
     cv = _cross_validation(spark, tables_dir, tree_budget)
     return TR.stacked_predictions(cv.results)
 
 
-def cv_blend_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
-    """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table."""
+def train_bundle(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET):
+    """Cross-validate the three presets and save their fold models; returns (result, bundle path)."""
     cv = _cross_validation(spark, tables_dir, tree_budget)
     path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
     log.info("model bundle saved to %s", path)
+    return cv, path
+
+
+def cv_blend_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
+    """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table."""
+    cv, _ = train_bundle(spark, tables_dir, tree_budget)
     return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
                          "ensemble_optimized_preds")
 
 
-def text_only_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = None) -> DataFrame:
+def text_only_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
     """Ten-fold training and blend on the 69 text features of exported essays."""
     wide = ES.text_features_wide(_normalized_essays(spark, tables_dir)).join(
         tables.scores(spark, tables_dir), "id")
@@ -457,18 +472,17 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_new_sessions(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,
-                       tree_budget: int | None = None) -> DataFrame:
+                       tree_budget: int | None = TREE_BUDGET) -> DataFrame:
     """Predicted scores of unscored sessions from a saved bundle."""
     if bundle_path is None:
-        cv = _cross_validation(spark, tables_dir, tree_budget)
-        bundle_path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
+        _, bundle_path = train_bundle(spark, tables_dir, tree_budget)
     bundle = TR.load_bundle(spark, bundle_path)
     wide = _labelled_features(spark, tables_dir)
     return TR.score(bundle, wide.where(F.col("score").isNull()))
 
 
 def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7,
-                          tree_budget: int | None = None) -> DataFrame:
+                          tree_budget: int | None = TREE_BUDGET) -> DataFrame:
     """Random search around each preset, scored by pooled out-of-fold RMSE."""
     wide = _labelled_features(spark, tables_dir)
     rows = TR.search(wide, FM.model_input_columns(wide), _presets(spark, tables_dir), trials, seed,

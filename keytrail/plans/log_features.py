@@ -71,7 +71,7 @@ def log_features_wide(events: DataFrame, chunk_size: int | None = None) -> DataF
     annotated = annotate(events) if chunk_size is None else annotate(events, chunk_size)
     annotated = materialize(annotated)
     main = session_block(annotated)
-    distinct = counts.distinct_counts(events)
+    distinct = counts.distinct_counts(annotated)
     segments = pauses.segment_first_pauses(annotated).groupBy("id").agg(*pauses.segment_pause_agg())
     burst = bursts.burst_features(annotated)
     wide = (
