@@ -46,10 +46,16 @@ def _annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _essays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exported essays: one row per id, NULL texts left out."""
+    """Exported essays: one row per id, NULL texts left out.
+
+    Texts are hashed by id into the configured number of partitions first:
+    text features are CPU-heavy per row, so they need tasks, not bytes.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         tables.essay_texts(spark, tables_dir)
         .where(F.col("revealed_text").isNotNull())
+        .repartition(parts, "id")
         .dropDuplicates(["id"])
     )
 

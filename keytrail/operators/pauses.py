@@ -28,7 +28,11 @@ def pause_columns(prefix: str) -> list[str]:
 PAUSE_FEATURE_COLUMNS = [c for p in PAUSE_PREFIXES for c in pause_columns(p)]
 
 
-def pause_stats(ms: Column, prefix: str) -> list[Column]:
+def pause_median(ms: Column, prefix: str) -> Column:
+    return (F.median(ms) / F.lit(1000.0)).alias(f"{prefix}_median_pause_time")
+
+
+def pause_stats(ms: Column, prefix: str, with_median: bool = True) -> list[Column]:
     """Max, median, mean, min, sample std, total and band counts of pauses in ms.
 
     NULL inputs are skipped, so a conditional `when(...)` selects the values.
@@ -36,7 +40,7 @@ def pause_stats(ms: Column, prefix: str) -> list[Column]:
     sec = F.lit(1000.0)
     out = [
         (F.max(ms) / sec).alias(f"{prefix}_max_pause_time"),
-        (F.median(ms) / sec).alias(f"{prefix}_median_pause_time"),
+        *([pause_median(ms, prefix)] if with_median else []),
         (F.avg(ms) / sec).alias(f"{prefix}_mean_pause_time"),
         (F.min(ms) / sec).alias(f"{prefix}_min_pause_time"),
         (F.stddev_samp(ms) / sec).alias(f"{prefix}_std_pause_time"),
@@ -48,9 +52,13 @@ def pause_stats(ms: Column, prefix: str) -> list[Column]:
     return out
 
 
-def keypress_pause_agg() -> list[Column]:
+def keypress_gap() -> Column:
+    return F.when(is_keypress(), F.col("gap_ms"))
+
+
+def keypress_pause_agg(with_median: bool = True) -> list[Column]:
     """iw_* features: every keypress gap, gaps taken over all events first."""
-    return pause_stats(F.when(is_keypress(), F.col("gap_ms")), "iw")
+    return pause_stats(keypress_gap(), "iw", with_median)
 
 
 def segment_first_pauses(annotated: DataFrame) -> DataFrame:

@@ -17,12 +17,22 @@ NUMERIC_PROFILE_COLUMNS = (
 )
 
 
-def numeric_profile_agg() -> list[Column]:
-    """Sum of action time; sample std, exact median, min and max of six columns."""
+def numeric_median_agg() -> list[Column]:
+    """Exact medians of the six columns (mean of the middle two for an even count)."""
+    return [F.median(c).cast("double").alias(f"{c}_median") for c in NUMERIC_COLUMNS]
+
+
+def numeric_profile_agg(with_medians: bool = True) -> list[Column]:
+    """Sum of action time; sample std, exact median, min and max of six columns.
+
+    Exact medians keep each group's values, which moves the whole aggregate off
+    the code-generated hash path; `with_medians=False` leaves them out so a
+    caller can compute them in an aggregate of their own.
+    """
     return (
         [F.sum("action_time").cast("long").alias("action_time_sum")]
         + [F.stddev_samp(c).alias(f"{c}_std") for c in NUMERIC_COLUMNS]
-        + [F.median(c).cast("double").alias(f"{c}_median") for c in NUMERIC_COLUMNS]
+        + (numeric_median_agg() if with_medians else [])
         + [F.min(c).alias(f"{c}_min") for c in NUMERIC_COLUMNS]
         + [F.max(c).alias(f"{c}_max") for c in NUMERIC_COLUMNS]
     )

@@ -43,7 +43,11 @@ def replay(events: DataFrame, with_keypresses: bool = False) -> DataFrame:
     events, which are always editing events and so are in the same array.
     """
     edit = F.when(F.col("activity") != "Nonproduction", _edit_struct())
-    collected = events.groupBy("id").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    # Hash by session into the configured number of partitions so the folds,
+    # which are CPU-heavy but small in bytes, are not merged into few tasks.
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edits = events.select("id", edit.alias("edit")).repartition(parts, "id")
+    collected = edits.groupBy("id").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
     cols = [F.col("id"), F.expr(replay_fold_sql("edits")).alias("revealed_text")]
     if with_keypresses:
         kp_ids = F.transform(F.filter("edits", lambda e: e["keypress"]), lambda e: e["event_id"])

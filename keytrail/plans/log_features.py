@@ -52,18 +52,27 @@ def time_ratio_columns() -> list[Column]:
 
 
 def session_block(annotated: DataFrame) -> DataFrame:
-    """Typing rate, event counts, numeric profile and keypress pauses in one pass."""
-    return (
+    """Typing rate, event counts, numeric profile and keypress pauses.
+
+    Two aggregations over the same rows: one of plain sums, counts and
+    extremes that runs in generated code, and one of the exact medians, which
+    keep each session's values. Both are partitioned by `id`, so their join
+    adds no exchange.
+    """
+    plain = (
         annotated.groupBy("id")
         .agg(
             *profile.typing_rate_agg(),
             *counts.event_counts_agg(),
-            *profile.numeric_profile_agg(),
-            *pauses.keypress_pause_agg(),
+            *profile.numeric_profile_agg(with_medians=False),
+            *pauses.keypress_pause_agg(with_median=False),
         )
         .where(F.col("_keypresses") > 0)
         .drop("_keypresses")
     )
+    medians = annotated.groupBy("id").agg(
+        *profile.numeric_median_agg(), pauses.pause_median(pauses.keypress_gap(), "iw"))
+    return plain.join(medians, "id", "left")
 
 
 def log_features_wide(events: DataFrame, chunk_size: int | None = None) -> DataFrame:
