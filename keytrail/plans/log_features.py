@@ -78,7 +78,7 @@ def session_block(annotated: DataFrame) -> DataFrame:
 def log_features_wide(events: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """One row per session with a keypress: `id` and the 137 features in order."""
     annotated = annotate(events) if chunk_size is None else annotate(events, chunk_size)
-    annotated = materialize(annotated)
+    annotated = materialize(annotated, "annotated_events")
     main = session_block(annotated)
     distinct = counts.distinct_counts(annotated)
     segments = pauses.segment_first_pauses(annotated).groupBy("id").agg(*pauses.segment_pause_agg())

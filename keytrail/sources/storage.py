@@ -36,12 +36,18 @@ def workspace(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "keytrail", job, uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the checkpoint folder and read it back.
-
-    Without a checkpoint folder the plan is returned unchanged and Spark
-    recomputes it for each consumer, which is correct but slower.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write a DataFrame as a Parquet table under the checkpoint folder and read it back.
+
+    Later plans start from the written files, so a lost executor costs no
+    recomputation of the shuffles before it, and each consumer reads only the
+    columns it needs. Without a checkpoint folder the plan is returned
+    unchanged and Spark recomputes it for each consumer, which is correct but
+    slower.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df
+    path = workspace(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
