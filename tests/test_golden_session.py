@@ -124,4 +124,10 @@ def test_interleaved_sessions_match_separate_runs(spark):
     mixed = [r for pair in zip(a, b + b) for r in pair]
     together = {r.id: r for r in LF.log_features_wide(spark.createDataFrame(mixed, schemas.KEYSTROKES)).collect()}
     alone = LF.log_features_wide(spark.createDataFrame(a, schemas.KEYSTROKES)).collect()[0]
-    assert together["a"] == alone
+    got = together["a"].asDict()
+    # Sums over differently split partitions may differ in the last bit.
+    for name, value in alone.asDict().items():
+        if isinstance(value, float):
+            assert got[name] == pytest.approx(value, rel=1e-12), name
+        else:
+            assert got[name] == value, name
