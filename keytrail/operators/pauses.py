@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from keytrail.functions.vocabulary import PAUSE_BANDS
 from keytrail.operators.events import is_keypress
+from keytrail.operators.medians import group_medians
+from keytrail.sources.storage import materialize
 
 PAUSE_PREFIXES = ["iw", "bww", "bws", "bwp"]
 
@@ -81,35 +83,59 @@ def segment_first_pauses(annotated: DataFrame) -> DataFrame:
     )
 
 
-def segment_pause_agg() -> list[Column]:
+def segment_pause_agg(with_median: bool = True) -> list[Column]:
     """bww_*, bws_*, bwp_* features over `segment_first_pauses` rows."""
     out = []
     for prefix, level, _ in SEGMENT_LEVELS:
-        out += pause_stats(F.when(F.col("level") == level, F.col("first_gap_ms")), prefix)
+        out += pause_stats(F.when(F.col("level") == level, F.col("first_gap_ms")), prefix, with_median)
     return out
 
 
+def median_seconds(medians_ms: DataFrame, names: list[str]) -> DataFrame:
+    """Medians of gaps in ms, from `group_medians`, turned into seconds."""
+    return medians_ms.select("id", *[(F.col(n) / F.lit(1000.0)).alias(n) for n in names])
+
+
+def keypress_pause_medians(annotated: DataFrame) -> DataFrame:
+    """`iw_median_pause_time` per session, exact and bounded for very large sessions."""
+    name = "iw_median_pause_time"
+    return median_seconds(group_medians(annotated, "id", [(name, keypress_gap())]), [name])
+
+
+def segment_pause_medians(firsts: DataFrame) -> DataFrame:
+    """`bww/bws/bwp_median_pause_time` per session over `segment_first_pauses` rows."""
+    measures = [(f"{prefix}_median_pause_time", F.when(F.col("level") == level, F.col("first_gap_ms")))
+                for prefix, level, _ in SEGMENT_LEVELS]
+    return median_seconds(group_medians(firsts, "id", measures), [n for n, _ in measures])
+
+
+def segment_pause_features(annotated: DataFrame) -> DataFrame:
+    """bww_*, bws_*, bwp_* features of every session with a keypress."""
+    firsts = materialize(segment_first_pauses(annotated), "segment_first_pauses")
+    plain = firsts.groupBy("id").agg(*segment_pause_agg(with_median=False))
+    return plain.join(segment_pause_medians(firsts), "id", "left")
+
+
 def pauses_all(annotated: DataFrame) -> DataFrame:
     """iw_* features of every session with a keypress."""
-    return (
+    plain = (
         annotated.groupBy("id")
-        .agg(F.count_if(is_keypress()).alias("_kp"), *keypress_pause_agg())
+        .agg(F.count_if(is_keypress()).alias("_kp"), *keypress_pause_agg(with_median=False))
         .where(F.col("_kp") > 0)
         .drop("_kp")
     )
+    return plain.join(keypress_pause_medians(annotated), "id", "left").select("id", *pause_columns("iw"))
 
 
 def pauses_between(annotated: DataFrame, prefix: str) -> DataFrame:
     """One of bww, bws or bwp for every session with a keypress."""
-    level = {p: lv for p, lv, _ in SEGMENT_LEVELS}[prefix]
-    firsts = segment_first_pauses(annotated).where(F.col("level") == level)
-    return firsts.groupBy("id").agg(*pause_stats(F.col("first_gap_ms"), prefix))
+    return segment_pause_features(annotated).select("id", *pause_columns(prefix))
 
 
 def pause_features(annotated: DataFrame) -> DataFrame:
     """The 40 pause features of every session with a keypress."""
     iw = pauses_all(annotated)
-    seg = segment_first_pauses(annotated).groupBy("id").agg(*segment_pause_agg())
+    seg = segment_pause_features(annotated)
     return iw.join(seg, "id", "left").select("id", *PAUSE_FEATURE_COLUMNS)
 
 

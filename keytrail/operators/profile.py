@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from keytrail.functions.vocabulary import NUMERIC_COLUMNS
 from keytrail.operators.events import deduplicate, is_keypress
+from keytrail.operators.medians import group_medians
+from keytrail.sources.storage import materialize
 
 NUMERIC_PROFILE_COLUMNS = (
     ["action_time_sum"]
@@ -22,6 +24,11 @@ def numeric_median_agg() -> list[Column]:
     return [F.median(c).cast("double").alias(f"{c}_median") for c in NUMERIC_COLUMNS]
 
 
+def numeric_median_measures() -> list[tuple[str, Column]]:
+    """The six median columns as (name, value) pairs for `group_medians`."""
+    return [(f"{c}_median", F.col(c)) for c in NUMERIC_COLUMNS]
+
+
 def numeric_profile_agg(with_medians: bool = True) -> list[Column]:
     """Sum of action time; sample std, exact median, min and max of six columns.
 
@@ -39,7 +46,11 @@ def numeric_profile_agg(with_medians: bool = True) -> list[Column]:
 
 
 def numeric_profile(events: DataFrame) -> DataFrame:
-    return deduplicate(events).groupBy("id").agg(*numeric_profile_agg())
+    """Exact medians come from `group_medians`, bounded for very large sessions."""
+    distinct = materialize(deduplicate(events), "distinct_events")
+    plain = distinct.groupBy("id").agg(*numeric_profile_agg(with_medians=False))
+    medians = group_medians(distinct, "id", numeric_median_measures())
+    return plain.join(medians, "id", "left").select("id", *NUMERIC_PROFILE_COLUMNS)
 
 
 def approx_numeric_profile(events: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.operators.events import annotate, has_null, is_keypress, literal_changes, running_totals
+from keytrail.operators.medians import group_medians
+from keytrail.sources.storage import materialize
 
 
 def typed_word_runs(events: DataFrame) -> DataFrame:
@@ -57,14 +59,14 @@ def typed_word_stats(events: DataFrame) -> DataFrame:
     NULL when the spread is 0 or there is no run.
     """
     sessions = literal_changes(events).select("id").distinct()
-    stats = typed_word_runs(events).groupBy("id").agg(
+    runs = materialize(typed_word_runs(events), "typed_word_runs")
+    stats = runs.groupBy("id").agg(
         F.count("*").alias("n"),
         F.avg("run_length").alias("mean"),
         F.max("run_length").alias("max"),
         F.stddev_pop("run_length").alias("std"),
-        F.median("run_length").cast("double").alias("median"),
         F.skewness("run_length").alias("skew"),
-    )
+    ).join(group_medians(runs, "id", [("median", F.col("run_length"))]), "id", "left")
     j = sessions.join(stats, "id", "left")
     return j.select(
         "id",

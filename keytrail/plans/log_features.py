@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keytrail.operators import bursts, counts, pauses, profile
 from keytrail.operators.events import annotate, is_keypress
+from keytrail.operators.medians import group_medians
 from keytrail.sources.storage import materialize
 
 TIME_RATIO_COLUMNS = [
@@ -54,10 +55,9 @@ def time_ratio_columns() -> list[Column]:
 def session_block(annotated: DataFrame) -> DataFrame:
     """Typing rate, event counts, numeric profile and keypress pauses.
 
-    Two aggregations over the same rows: one of plain sums, counts and
-    extremes that runs in generated code, and one of the exact medians, which
-    keep each session's values. Both are partitioned by `id`, so their join
-    adds no exchange.
+    Plain sums, counts and extremes form one aggregation that runs in
+    generated code; the exact medians come from `group_medians`, whose
+    buffers stay bounded even for a session with a large share of all rows.
     """
     plain = (
         annotated.groupBy("id")
@@ -70,8 +70,9 @@ def session_block(annotated: DataFrame) -> DataFrame:
         .where(F.col("_keypresses") > 0)
         .drop("_keypresses")
     )
-    medians = annotated.groupBy("id").agg(
-        *profile.numeric_median_agg(), pauses.pause_median(pauses.keypress_gap(), "iw"))
+    iw = "iw_median_pause_time"
+    medians = group_medians(annotated, "id", profile.numeric_median_measures() + [(iw, pauses.keypress_gap())])
+    medians = medians.withColumn(iw, F.col(iw) / F.lit(1000.0))
     return plain.join(medians, "id", "left")
 
 
@@ -81,7 +82,7 @@ def log_features_wide(events: DataFrame, chunk_size: int | None = None) -> DataF
     annotated = materialize(annotated, "annotated_events")
     main = session_block(annotated)
     distinct = counts.distinct_counts(annotated)
-    segments = pauses.segment_first_pauses(annotated).groupBy("id").agg(*pauses.segment_pause_agg())
+    segments = pauses.segment_pause_features(annotated)
     burst = bursts.burst_features(annotated)
     wide = (
         main.join(distinct, "id", "left")
