@@ -117,12 +117,12 @@ def group_medians(rows: DataFrame, key: str, measures: list[tuple[str, Column]],
     """
     group_limit = DEFAULT_GROUP_LIMIT if group_limit is None else group_limit
     buckets = DEFAULT_BUCKETS if buckets is None else buckets
-    sizes = rows.groupBy(key).count()
-    large = _cut(sizes.where(F.col("count") > group_limit).select(key))
-    n_large = large.count()
     built_in = [F.median(c).cast("double").alias(name) for name, c in measures]
-    if n_large == 0:
+    large = rows.groupBy(key).count().where(F.col("count") > group_limit).select(key)
+    if large.isEmpty():
         return rows.groupBy(key).agg(*built_in)
+    large = _cut(large)
+    n_large = large.count()
     small = rows.join(_maybe_broadcast(large, n_large), key, "left_anti").groupBy(key).agg(*built_in)
     big = rows.join(_maybe_broadcast(large, n_large), key, "left_semi")
     stacked = big.select(key, F.inline(F.array(*[
