@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytrail.operators.events import annotate, has_null, is_keypress, literal_changes, running_totals
@@ -80,14 +80,22 @@ def typed_word_stats(events: DataFrame) -> DataFrame:
 
 
 def delivery_positions(raw: DataFrame) -> DataFrame:
-    """Rows with `position`: file order, then row order within the file, as delivered."""
-    files = sorted(raw.inputFiles())
-    index = F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))])
-    path = F.col("_metadata.file_path")
-    return raw.select(
-        "*",
-        (F.coalesce(F.element_at(index, path), F.lit(0)).cast("long") * F.lit(1 << 40)
-         + F.col("_metadata.row_index")).alias("position"),
+    """Rows with `position`: file order, then row order within the file, as delivered.
+
+    Files are numbered in path order from the distinct file paths of the scan
+    itself (one row per file, so the ordering window is small), and the
+    numbers are joined back; adaptive execution broadcasts that table when it
+    is small enough. Positions are unique: a file's rows occupy their own
+    block of 2^40 numbers.
+    """
+    rows = raw.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.select("_file").distinct()
+    numbered = files.select(
+        "_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_file_no"))
+    return rows.join(numbered, "_file").select(
+        *raw.columns,
+        (F.col("_file_no") * F.lit(1 << 40) + F.col("_row")).alias("position"),
     )
 
 

@@ -1,6 +1,7 @@
 """Replay-based queries and the quality report against plain-Python restatements."""
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -101,3 +102,23 @@ def test_session_quality_report(spark, data_root):
         assert r["keypresses"] == int(dist.activity.isin(["Input", "Remove/Cut"]).sum())
         assert r["nonproduction_only"] == bool((dist.activity == "Nonproduction").all())
         assert r["overlapping"] == int((dist.down_time < prev_up).sum())
+
+
+def test_delivery_order_spans_files_in_path_order(spark, data_root, workdir):
+    raw = pd.read_parquet(f"{data_root}/odd/keystrokes.parquet")
+    folder = f"{workdir}/keystrokes.parquet"
+    os.makedirs(folder)
+    # Three files whose names sort in the reverse of the order their rows are taken.
+    parts = [raw.iloc[i::3].reset_index(drop=True) for i in range(3)]
+    for name, part in zip(["c.parquet", "b.parquet", "a.parquet"], parts):
+        part.to_parquet(f"{folder}/{name}", index=False)
+    delivered = pd.concat([parts[2], parts[1], parts[0]], ignore_index=True)
+    got = {r.id: r.out_of_order for r in jobs.session_quality_report(spark, workdir).collect()}
+    for i, g in delivered.groupby("id", sort=False):
+        eids = list(g.event_id)
+        running = float("-inf")
+        ooo = 0
+        for e in eids:
+            ooo += e < running
+            running = max(running, e)
+        assert got[i] == ooo, i
