@@ -107,21 +107,42 @@ def _order_statistics(stacked: DataFrame, key: str, buckets: int) -> DataFrame:
     )
 
 
+def large_groups(rows: DataFrame, key: str, group_limit: int | None = None) -> DataFrame | None:
+    """Keys of the groups with more than `group_limit` rows, or None when there are none.
+
+    A group with at most that many rows here also has at most that many rows
+    in any table derived from it with one row or less per row, so one check
+    can serve several `group_medians` calls.
+    """
+    group_limit = DEFAULT_GROUP_LIMIT if group_limit is None else group_limit
+    # No group can exceed the limit when the whole table does not.
+    if rows.count() <= group_limit:
+        return None
+    large = rows.groupBy(key).count().where(F.col("count") > group_limit).select(key)
+    return None if large.isEmpty() else _cut(large)
+
+
+# Default of `large`: find the large groups of `rows` itself.
+DETECT = object()
+
+
 def group_medians(rows: DataFrame, key: str, measures: list[tuple[str, Column]],
-                  group_limit: int | None = None, buckets: int | None = None) -> DataFrame:
+                  group_limit: int | None = None, buckets: int | None = None,
+                  large=DETECT) -> DataFrame:
     """One row per group of `rows`: `key` and the exact median of each measure.
 
     `measures` are (output name, integral column) pairs; a measure with no
     value in a group gives NULL, like the built-in median. The limit and
-    bucket count default to the module's settings at call time.
+    bucket count default to the module's settings at call time. `large` may
+    pass the result of `large_groups` computed on a table with at least as
+    many rows per group.
     """
-    group_limit = DEFAULT_GROUP_LIMIT if group_limit is None else group_limit
     buckets = DEFAULT_BUCKETS if buckets is None else buckets
+    if large is DETECT:
+        large = large_groups(rows, key, group_limit)
     built_in = [F.median(c).cast("double").alias(name) for name, c in measures]
-    large = rows.groupBy(key).count().where(F.col("count") > group_limit).select(key)
-    if large.isEmpty():
+    if large is None:
         return rows.groupBy(key).agg(*built_in)
-    large = _cut(large)
     n_large = large.count()
     small = rows.join(_maybe_broadcast(large, n_large), key, "left_anti").groupBy(key).agg(*built_in)
     big = rows.join(_maybe_broadcast(large, n_large), key, "left_semi")

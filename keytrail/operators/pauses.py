@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from keytrail.functions.vocabulary import PAUSE_BANDS
 from keytrail.operators.events import is_keypress
-from keytrail.operators.medians import group_medians
-from keytrail.sources.storage import materialize
+from keytrail.operators.medians import DETECT, group_medians, large_groups
 
 PAUSE_PREFIXES = ["iw", "bww", "bws", "bwp"]
 
@@ -96,27 +95,34 @@ def median_seconds(medians_ms: DataFrame, names: list[str]) -> DataFrame:
     return medians_ms.select("id", *[(F.col(n) / F.lit(1000.0)).alias(n) for n in names])
 
 
-def keypress_pause_medians(annotated: DataFrame) -> DataFrame:
+def keypress_pause_medians(annotated: DataFrame, large=DETECT) -> DataFrame:
     """`iw_median_pause_time` per session, exact and bounded for very large sessions."""
     name = "iw_median_pause_time"
-    return median_seconds(group_medians(annotated, "id", [(name, keypress_gap())]), [name])
+    return median_seconds(group_medians(annotated, "id", [(name, keypress_gap())], large=large), [name])
 
 
-def segment_pause_medians(firsts: DataFrame) -> DataFrame:
-    """`bww/bws/bwp_median_pause_time` per session over `segment_first_pauses` rows."""
+def segment_pause_medians(firsts: DataFrame, large=None) -> DataFrame:
+    """`bww/bws/bwp_median_pause_time` per session over `segment_first_pauses` rows.
+
+    `large` is `large_groups` of the annotated events: a session has at most
+    three first pauses per event (one per level), so its segment rows per level
+    never outnumber its events.
+    """
     measures = [(f"{prefix}_median_pause_time", F.when(F.col("level") == level, F.col("first_gap_ms")))
                 for prefix, level, _ in SEGMENT_LEVELS]
-    return median_seconds(group_medians(firsts, "id", measures), [n for n, _ in measures])
+    return median_seconds(group_medians(firsts, "id", measures, large=large), [n for n, _ in measures])
 
 
-def segment_pause_features(annotated: DataFrame) -> DataFrame:
+def segment_pause_features(annotated: DataFrame, large=DETECT) -> DataFrame:
     """bww_*, bws_*, bwp_* features of every session with a keypress."""
-    firsts = materialize(segment_first_pauses(annotated), "segment_first_pauses")
+    if large is DETECT:
+        large = large_groups(annotated, "id")
+    firsts = segment_first_pauses(annotated)
     plain = firsts.groupBy("id").agg(*segment_pause_agg(with_median=False))
-    return plain.join(segment_pause_medians(firsts), "id", "left")
+    return plain.join(segment_pause_medians(firsts, large), "id", "left")
 
 
-def pauses_all(annotated: DataFrame) -> DataFrame:
+def pauses_all(annotated: DataFrame, large=DETECT) -> DataFrame:
     """iw_* features of every session with a keypress."""
     plain = (
         annotated.groupBy("id")
@@ -124,7 +130,7 @@ def pauses_all(annotated: DataFrame) -> DataFrame:
         .where(F.col("_kp") > 0)
         .drop("_kp")
     )
-    return plain.join(keypress_pause_medians(annotated), "id", "left").select("id", *pause_columns("iw"))
+    return plain.join(keypress_pause_medians(annotated, large), "id", "left").select("id", *pause_columns("iw"))
 
 
 def pauses_between(annotated: DataFrame, prefix: str) -> DataFrame:
@@ -134,8 +140,9 @@ def pauses_between(annotated: DataFrame, prefix: str) -> DataFrame:
 
 def pause_features(annotated: DataFrame) -> DataFrame:
     """The 40 pause features of every session with a keypress."""
-    iw = pauses_all(annotated)
-    seg = segment_pause_features(annotated)
+    large = large_groups(annotated, "id")
+    iw = pauses_all(annotated, large)
+    seg = segment_pause_features(annotated, large)
     return iw.join(seg, "id", "left").select("id", *PAUSE_FEATURE_COLUMNS)
 
 

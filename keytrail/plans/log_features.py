@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keytrail.operators import bursts, counts, pauses, profile
 from keytrail.operators.events import annotate, is_keypress
-from keytrail.operators.medians import group_medians
+from keytrail.operators.medians import DETECT, group_medians, large_groups
 from keytrail.sources.storage import materialize
 
 TIME_RATIO_COLUMNS = [
@@ -52,7 +52,7 @@ def time_ratio_columns() -> list[Column]:
     ]
 
 
-def session_block(annotated: DataFrame) -> DataFrame:
+def session_block(annotated: DataFrame, large=DETECT) -> DataFrame:
     """Typing rate, event counts, numeric profile and keypress pauses.
 
     Plain sums, counts and extremes form one aggregation that runs in
@@ -71,7 +71,8 @@ def session_block(annotated: DataFrame) -> DataFrame:
         .drop("_keypresses")
     )
     iw = "iw_median_pause_time"
-    medians = group_medians(annotated, "id", profile.numeric_median_measures() + [(iw, pauses.keypress_gap())])
+    medians = group_medians(annotated, "id", profile.numeric_median_measures() + [(iw, pauses.keypress_gap())],
+                            large=large)
     medians = medians.withColumn(iw, F.col(iw) / F.lit(1000.0))
     return plain.join(medians, "id", "left")
 
@@ -80,9 +81,10 @@ def log_features_wide(events: DataFrame, chunk_size: int | None = None) -> DataF
     """One row per session with a keypress: `id` and the 137 features in order."""
     annotated = annotate(events) if chunk_size is None else annotate(events, chunk_size)
     annotated = materialize(annotated, "annotated_events")
-    main = session_block(annotated)
+    large = large_groups(annotated, "id")
+    main = session_block(annotated, large)
     distinct = counts.distinct_counts(annotated)
-    segments = pauses.segment_pause_features(annotated)
+    segments = pauses.segment_pause_features(annotated, large)
     burst = bursts.burst_features(annotated)
     wide = (
         main.join(distinct, "id", "left")
