@@ -17,6 +17,7 @@ from keytrail.operators import bursts as B
 from keytrail.operators import counts as C
 from keytrail.operators import essays as ES
 from keytrail.operators import events as EV
+from keytrail.operators.medians import large_groups
 from keytrail.operators import pauses as PA
 from keytrail.operators import profile as PR
 from keytrail.operators import replay as RP
@@ -157,29 +158,42 @@ def typing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.typing_rate(_keys(spark, tables_dir))
 
 
+def _annotated_with_large(spark: SparkSession, tables_dir: str):
+    """Annotated events and the sessions too large for the built-in median.
+
+    Sessions are sized on the raw scan, which has at least as many rows per
+    session as the annotated events and is cheap to count.
+    """
+    keys = _keys(spark, tables_dir)
+    return EV.annotate(keys), large_groups(keys, "id")
+
+
 def pauses_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the pause before every keypress."""
-    return PA.pauses_all(_annotated(spark, tables_dir))
+    return PA.pauses_all(*_annotated_with_large(spark, tables_dir))
 
 
 def pauses_between_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the pause before each word segment's first keypress."""
-    return PA.pauses_between(_annotated(spark, tables_dir), "bww")
+    annotated, large = _annotated_with_large(spark, tables_dir)
+    return PA.pauses_between(annotated, "bww", large)
 
 
 def pauses_between_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the pause before each sentence segment's first keypress."""
-    return PA.pauses_between(_annotated(spark, tables_dir), "bws")
+    annotated, large = _annotated_with_large(spark, tables_dir)
+    return PA.pauses_between(annotated, "bws", large)
 
 
 def pauses_between_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of the pause before each paragraph segment's first keypress."""
-    return PA.pauses_between(_annotated(spark, tables_dir), "bwp")
+    annotated, large = _annotated_with_large(spark, tables_dir)
+    return PA.pauses_between(annotated, "bwp", large)
 
 
 def pause_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 40 pause features of every session with a keypress."""
-    return PA.pause_features(_annotated(spark, tables_dir))
+    return PA.pause_features(*_annotated_with_large(spark, tables_dir))
 
 
 def approx_pause_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,14 +133,19 @@ def pauses_all(annotated: DataFrame, large=DETECT) -> DataFrame:
     return plain.join(keypress_pause_medians(annotated, large), "id", "left").select("id", *pause_columns("iw"))
 
 
-def pauses_between(annotated: DataFrame, prefix: str) -> DataFrame:
+def pauses_between(annotated: DataFrame, prefix: str, large=DETECT) -> DataFrame:
     """One of bww, bws or bwp for every session with a keypress."""
-    return segment_pause_features(annotated).select("id", *pause_columns(prefix))
+    return segment_pause_features(annotated, large).select("id", *pause_columns(prefix))
 
 
-def pause_features(annotated: DataFrame) -> DataFrame:
-    """The 40 pause features of every session with a keypress."""
-    large = large_groups(annotated, "id")
+def pause_features(annotated: DataFrame, large=DETECT) -> DataFrame:
+    """The 40 pause features of every session with a keypress.
+
+    `large` may come from `large_groups` of the raw events, which have at
+    least as many rows per session.
+    """
+    if large is DETECT:
+        large = large_groups(annotated, "id")
     iw = pauses_all(annotated, large)
     seg = segment_pause_features(annotated, large)
     return iw.join(seg, "id", "left").select("id", *PAUSE_FEATURE_COLUMNS)
