@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytrail.sources.storage import checkpoint_dir, materialize
+from keytrail.sources.storage import materialize
 
 # Rows above which a group leaves the built-in median.
 DEFAULT_GROUP_LIMIT = 200_000
@@ -41,8 +41,8 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small table in the checkpoint folder, when there is one."""
-    return df.checkpoint() if checkpoint_dir(df.sparkSession) else df
+    """Cut the lineage of a small table by writing it to shared storage."""
+    return materialize(df, "median_ranges")
 
 
 def _rounds(span: int, buckets: int) -> int:

@@ -1,9 +1,10 @@
 """Where jobs keep intermediate and output tables.
 
-Intermediate results that several branches of a plan read are written once
-under the cluster's checkpoint folder (`spark.checkpoint.dir`), which must be
-shared storage visible to every executor. A lost executor then costs no
-recomputation of the shuffles behind the checkpoint.
+Intermediate results that several branches of a plan read are written once to
+storage that every executor sees: the folder in `spark.checkpoint.dir` or, where
+that is unset, the warehouse folder. A lost executor then costs no recomputation
+of the shuffles behind them. Intermediate tables go when the application ends;
+tables that a job was asked to write stay.
 """
 
 from __future__ import annotations
@@ -14,40 +15,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, or None when none is configured."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def shared_dir(spark: SparkSession) -> str:
+    """The session's folder for data that all executors read."""
+    return (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_work")
+    )
 
 
 def workspace(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder; jobs write their tables under it"
-        )
-    return os.path.join(base, "keytrail", job, uuid.uuid4().hex)
+    """A fresh folder for one run of a job, for tables that stay."""
+    return os.path.join(shared_dir(spark), "keytrail", job, uuid.uuid4().hex)
+
+
+def scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run, deleted when the application ends."""
+    path = workspace(spark, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
 
 
 def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
-    """Write a DataFrame as a Parquet table under the checkpoint folder and read it back.
+    """Write a DataFrame once as an intermediate Parquet table and read it back.
 
-    Later plans start from the written files, so a lost executor costs no
-    recomputation of the shuffles before it, and each consumer reads only the
-    columns it needs. Without a checkpoint folder the plan is returned
-    unchanged and Spark recomputes it for each consumer, which is correct but
-    slower.
+    Later plans start from the written files, and each reads only the columns it
+    needs.
     """
-    spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        return df
-    path = workspace(spark, name)
+    path = os.path.join(scratch(df.sparkSession, name), "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
