@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytrail.llm import byte_bpe, contamination, line_duplicates, near_duplicates
+from keytrail.llm import byte_bpe, contamination, line_duplicates, near_duplicates, nearest, warc
+from keytrail.sources.storage import scratch
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +42,17 @@ def rank_file() -> str:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the bytes that they decode to."""
     return byte_bpe.token_digests(_table(spark, tables_dir, "documents"), rank_file())
+
+
+def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their records."""
+    folder = scratch(spark, "warc")
+    written = warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(written, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
