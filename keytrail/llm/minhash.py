@@ -10,7 +10,6 @@ bit pairs, corrected for those equal by chance, estimates the Jaccard similarity
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,13 +54,10 @@ class Bands:
         equal = _CHANCE + (1 - _CHANCE) * self.similarity
         return self.similarity - 4 * math.sqrt(equal * (1 - equal) / self.minima) / (1 - _CHANCE)
 
-    def sketch(self, shingles: np.ndarray) -> np.ndarray:
-        """The minima of one set, given as distinct hashes."""
+    def sketch(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """(sets, minima) of sets that lie end to end in `shingles`, none of them empty."""
         orders = np.random.default_rng(20).integers(0, 2**63, self.minima, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        low = np.full(self.minima, 2**64 - 1, dtype=np.uint64)
-        for k in range(0, len(shingles), 256):
-            np.minimum(low, (orders[:, None] * shingles[None, k : k + 256]).min(axis=1), out=low)
-        return low
+        return np.stack([np.minimum.reduceat(shingles * order, starts) for order in orders], axis=1)
 
     def buckets(self, minima: np.ndarray) -> np.ndarray:
         """(sets, bands) bucket numbers for (sets, minima)."""
@@ -97,20 +93,18 @@ def estimates(a: np.ndarray, b: np.ndarray, minima: int) -> np.ndarray:
     return ((1 - differing / minima) - _CHANCE) / (1 - _CHANCE)
 
 
-def sketched(sets: Iterator[tuple[int, np.ndarray]], bands: Bands) -> pa.RecordBatch:
-    """Sketch columns for (id, distinct hashes of shingles) of sets that aren't empty."""
-    ids, minima, sizes, prints = [], [], [], []
-    for name, shingles in sets:
-        ids.append(name)
-        minima.append(bands.sketch(shingles))
-        sizes.append(len(shingles))
-        prints.append((shingles.sum(dtype=np.uint64), mix(shingles * np.uint64(3)).sum(dtype=np.uint64)))
-    table = np.array(minima, dtype=np.uint64).reshape(-1, bands.minima)
-    both = np.array(prints, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+def sketched(ids: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, bands: Bands) -> pa.RecordBatch:
+    """Sketch columns of sets that lie end to end in `shingles`, `sizes` giving their lengths (1 or more)."""
+    starts = np.cumsum(sizes) - sizes
+    minima = bands.sketch(shingles, starts) if len(ids) else np.zeros((0, bands.minima), dtype=np.uint64)
+    prints = [
+        np.add.reduceat(x, starts).view(np.int64) if len(ids) else np.zeros(0, dtype=np.int64)
+        for x in (shingles, mix(shingles * np.uint64(3)))
+    ]
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(both[:, 0]), pa.array(both[:, 1]),
-            _lists(bands.buckets(table)), _lists(packed(table)),
+            pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints[0]), pa.array(prints[1]),
+            _lists(bands.buckets(minima)), _lists(packed(minima)),
         ],
         names=["id", "n", "print_a", "print_b", "buckets", "bits"],
     )
@@ -140,11 +134,14 @@ def similar_components(sketches: DataFrame, shingles_of, bands: Bands) -> DataFr
        group are listed.
     """
     same = ["n", "print_a", "print_b"]
-    classes = sketches.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    copies = sketches.join(classes.where("copies > 1").drop("copies"), same).select(
-        F.col("id").alias("a"), F.col("first").alias("b")
+    unique = materialize(
+        sketches.groupBy(*same)
+        .agg(F.min(F.struct("id", "buckets", "bits")).alias("first"), F.count("*").alias("copies"))
+        .select("first.*", "copies", *same),
+        "distinct_sets",
     )
-    unique = materialize(sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi"), "sketches")
+    classes = unique.where("copies > 1").select(F.col("id").alias("b"), *same)
+    copies = sketches.join(classes, same).select(F.col("id").alias("a"), "b")
     placed = unique.select("id", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     met = materialize(placed.join(shared, "bucket"), "buckets")

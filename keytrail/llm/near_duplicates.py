@@ -43,7 +43,10 @@ def near_duplicates(docs: DataFrame, bands: Bands = BANDS, shingle_words: int =
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            yield sketched(sets(block), bands)
+            found = dict(sets(block))
+            sizes = np.array([len(s) for s in found.values()], dtype=np.int64)
+            flat = np.concatenate([np.zeros(0, dtype=np.uint64), *found.values()])
+            yield sketched(np.array(list(found), dtype=np.int64), flat, sizes, bands)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytrail.llm import byte_bpe, contamination, line_duplicates, near_duplicates, nearest, warc
+from keytrail.llm import (
+    byte_bpe, contamination, languages, line_duplicates, near_duplicates, nearest, passages, toxicity, warc,
+)
 from keytrail.sources.storage import scratch
 
 
@@ -56,3 +58,35 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def _held_out() -> Column:
+    """A fixed quarter of all documents, from which no classifier learns."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def _language_model(docs: DataFrame) -> languages.LanguageModel:
+    return languages.fit(docs, docs.where(~_held_out()).select("doc_id", "text", "lang"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    found = languages.identify(docs, _language_model(docs))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, learned from the labels of three quarters of them."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    labelled = docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id")
+    found = toxicity.score(docs, toxicity.fit(labelled, _language_model(docs)))
+    return found.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages that stand in several documents."""
+    return passages.repeated_passages(_table(spark, tables_dir, "documents"))

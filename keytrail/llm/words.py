@@ -54,6 +54,15 @@ class Words:
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
 
+    def stems(self, size: int) -> np.ndarray:
+        """A hash of the first `size` bytes of each word; shorter words stand as they are."""
+        out = np.zeros(len(self.starts), dtype=np.uint64)
+        for k, power in enumerate(_powers(size)):
+            at = self.starts + k
+            inside = at < self.ends
+            out[inside] += (self.data[at[inside]].astype(np.uint64) + np.uint64(1)) * power
+        return mix(out + np.uint64(size))
+
 
 def words(texts: list[str | None], separators: frozenset[int] = WHITE_SPACE) -> Words:
     """Words of `texts`; a null text has none."""
@@ -89,3 +98,14 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for k, power in enumerate(_powers(size)):
         out += hashes[k : k + n] * power
     return mix(out + np.uint64(size))
+
+
+def shingles_within(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the runs of `size` words inside each range of words, end to end.
+
+    Ranges have at least `size` words, and so range i gives `ends[i] - starts[i] - size + 1`.
+    """
+    every = shingles(hashes, size)
+    counts = ends - starts - size + 1
+    first = np.repeat(starts - (np.cumsum(counts) - counts), counts)
+    return every[first + np.arange(len(first))]
