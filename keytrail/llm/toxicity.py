@@ -76,7 +76,7 @@ class Network:
         maxima = np.concatenate([np.maximum.reduceat(r, starts) for r in self._responses(vectors)], axis=1)
         return np.maximum(maxima + self.biases, 0) @ self.output + self.offset
 
-    def learn(self, texts: list[np.ndarray], toxic: np.ndarray, passes: int = 6, rate: float = 0.05, seed: int = 5) -> None:
+    def learn(self, texts: list[np.ndarray], toxic: np.ndarray, passes: int = 4, rate: float = 0.05, seed: int = 5) -> None:
         """Adagrad steps, one text at a time; only the words that gave a maximum change."""
         sums = [np.full_like(x, 1e-3) for x in (self.embeddings, *self.filters, self.biases, self.output)]
         random, offset_sum = np.random.default_rng(seed), 1e-3
@@ -141,7 +141,7 @@ def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TE
     """Learn from `labelled` (doc_id, text, toxic), by at most `texts_per_class` texts of either class.
 
     Every fourth text is kept apart to set a threshold for each language, as `languages`
-    tells it from the text. Languages with fewer than 10 toxic texts there share one.
+    tells it from the text. Languages with fewer than 30 toxic texts there share one.
     """
     known = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -167,7 +167,7 @@ def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TE
     found = {}
     for name in np.unique(spoken[apart]):
         own = spoken[apart] == name
-        if labels[apart][own].sum() >= 10:
+        if labels[apart][own].sum() >= 30:
             found[str(name)] = _threshold(odds[own], labels[apart][own], weights[own])
     return ToxicityModel(network, languages, found, _threshold(odds, labels[apart], weights))
 
