@@ -24,28 +24,20 @@ def _normal(words: Column) -> Column:
     return F.split(F.translate(F.array_join(words, " "), _CAPITALS, _SMALL), " ", -1)
 
 
-def _windows(words: Column, length: Column) -> Column:
-    """Every run of `length` words as (hash, at), where at counts from 1."""
-    last = F.size(words) - length + 1
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda at: F.struct(F.xxhash64(F.slice(words, at, length)).alias("hash"), at.alias("at")))
-
-
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """(hash, length, words, items): each distinct window and the items that have it.
+    """(words, items, key, place): each distinct window and the items that have it.
 
-    An item with fewer words than a window, but not none, is one window.
+    An item with fewer words than a window, but not none, is one window. `key` is the
+    window's longest word in lower case, and so mostly a rare one; it is the `place`-th.
     """
-    items = benchmark.select("item_id", F.lower("text").alias("folded"), "text").select(
-        "item_id", _words(F.col("text")).alias("words"), _words(F.col("folded")).alias("folded")
-    )
-    length = F.least(F.size("words"), F.lit(window_words))
+    items = benchmark.select("item_id", _normal(_words(F.col("text"))).alias("words")).where("words[0] != ''")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    longest = F.array_max(F.transform("words", lambda w, k: F.struct(F.length(w), (-1 - k).alias("at"), w.alias("word"))))
     return (
-        items.where(F.size("words") > 0)
-        .select("item_id", "words", length.alias("length"), F.explode(_windows(F.col("folded"), length)).alias("window"))
-        .select("item_id", "length", "window.hash", _normal(F.slice("words", F.col("window.at"), F.col("length"))).alias("words"))
-        .groupBy("hash", "length", "words")
+        items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, window_words))).alias("words"))
+        .groupBy("words")
         .agg(F.collect_set("item_id").alias("items"))
+        .select("words", "items", F.lower(longest["word"]).alias("key"), (-longest["at"]).alias("place"))
     )
 
 
@@ -57,33 +49,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     has the numbers of those words, from 1, and `items` the ids of such items. A null
     text has no words.
 
-    Windows are looked up by a hash of their words in lower case; the words themselves
-    are compared where hashes meet. The benchmark's windows are broadcast if their number
-    is small, else both sides are shuffled by hash.
+    Every word of a document is looked up among the windows' keys. Where it is one, the
+    words around it are compared with the whole window. The benchmark's windows are
+    broadcast if their number is small, else both sides are shuffled by key.
     """
     windows = materialize(benchmark_windows(benchmark, window_words), "benchmark_windows")
-    lengths = [row.length for row in windows.select("length").distinct().collect()]  # at most `window_words` values
     texts = docs.select("doc_id", "text")
     counted = texts.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
-    words = texts.select("doc_id", _words(F.col("text")).alias("found"), _words(F.lower("text")).alias("folded"))
-    hits = None
-    for length in lengths:
-        runs = words.select("doc_id", "found", F.explode(_windows(F.col("folded"), F.lit(length))).alias("run")).select(
-            "doc_id", "found", "run.hash", "run.at"
+    at, length = F.col("number") + 2 - F.col("place"), F.size("words")
+    around = _normal(F.slice("found", F.greatest(at, F.lit(1)), length))
+    by_doc = (
+        texts.select("doc_id", _words(F.col("text")).alias("found"))
+        .select("doc_id", "found", F.posexplode("found").alias("number", "word"))
+        .join(broadcast_if_small(windows), F.lower("word") == F.col("key"))
+        .where((at >= 1) & (around == F.col("words")))
+        .select("doc_id", F.sequence(at, at + length - 1).alias("hits"), "items")
+        .groupBy("doc_id")
+        .agg(
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
         )
-        some = broadcast_if_small(windows.where(F.col("length") == length).drop("length"))
-        met = runs.join(some, "hash").where(_normal(F.slice("found", F.col("at"), F.lit(length))) == F.col("words"))
-        met = met.select("doc_id", F.sequence("at", F.col("at") + (length - 1)).alias("hits"), "items")
-        hits = met if hits is None else hits.union(met)
-    none = F.array().cast("array<int>"), F.array().cast(windows.schema["items"].dataType)
-    if hits is None:
-        return counted.select("*", none[0].alias("hits"), none[1].alias("items"))
-    by_doc = hits.groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
     )
+    no_hits, no_items = F.array().cast("array<int>"), F.array().cast(windows.schema["items"].dataType)
     return counted.join(by_doc, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("hits", none[0]).alias("hits"), F.coalesce("items", none[1]).alias("items")
+        "doc_id", "n_words", F.coalesce("hits", no_hits).alias("hits"), F.coalesce("items", no_items).alias("items")
     )
 
 
