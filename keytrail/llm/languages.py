@@ -111,7 +111,7 @@ def fit(docs: DataFrame, labelled: DataFrame, texts_per_language: int = TEXTS_PE
     """Learn languages from `labelled` (doc_id, text, lang); n-gram frequencies come from all of `docs`.
 
     At most `texts_per_language` texts of each language are used, chosen by a hash of
-    their ids. Every fifth of them is kept apart to set the temperature, by which
+    their ids. A random fifth of them is kept apart to set the temperature, by which
     probabilities become as large as the share of right predictions.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -128,7 +128,7 @@ def fit(docs: DataFrame, labelled: DataFrame, texts_per_language: int = TEXTS_PE
             names.append(lang)
     languages = sorted(set(names))
     classes = np.searchsorted(languages, names) if names else np.zeros(0, dtype=int)
-    apart = np.arange(len(rows)) % 5 == 4
+    apart = np.random.default_rng(7).permutation(len(rows)) % 5 == 4
     learn = [rows[k] for k in np.flatnonzero(~apart)]
     weights = follow_the_regularised_leader(learn, classes[~apart], len(languages))
     scores = [rows[k][1] @ weights[rows[k][0]] for k in np.flatnonzero(apart)]

@@ -71,7 +71,7 @@ class Bands:
 def packed(minima: np.ndarray) -> np.ndarray:
     """The low bits of (sets, minima), packed into 64-bit integers."""
     # The lowest bits of a product with an odd number follow the hash too closely; take higher ones.
-    low = ((minima >> np.uint64(32)) & np.uint64(2**BITS - 1)).reshape(len(minima), -1, _PER_LONG)
+    low = ((minima >> np.uint64(32)) & np.uint64(2**BITS - 1)).reshape(len(minima), minima.shape[1] // _PER_LONG, _PER_LONG)
     return (low << (np.arange(_PER_LONG, dtype=np.uint64) * np.uint64(BITS))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 

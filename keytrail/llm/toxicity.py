@@ -140,7 +140,7 @@ def _threshold(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> floa
 def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Learn from `labelled` (doc_id, text, toxic), by at most `texts_per_class` texts of either class.
 
-    Every fourth text is kept apart to set a threshold for each language, as `languages`
+    A random quarter is kept apart to set a threshold for each language, as `languages`
     tells it from the text. Languages with fewer than 30 toxic texts there share one.
     """
     known = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
@@ -156,7 +156,7 @@ def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TE
             toxic.append(int(label == 1))
             spoken.append(languages.predict(text)[0])
     network, labels, spoken = Network.new(), np.array(toxic, dtype=float), np.array(spoken)
-    apart = np.arange(len(buckets)) % 4 == 3
+    apart = np.random.default_rng(7).permutation(len(buckets)) % 4 == 3
     network.learn([buckets[k] for k in np.flatnonzero(~apart)], labels[~apart])
     if not labels[apart].any():
         return ToxicityModel(network, languages, {}, 0.0)
