@@ -31,7 +31,7 @@ def strip_ws(t: Column) -> Column:
 
 def blank_guard(t: Column) -> Column:
     """A text that is empty or only spaces becomes 'q'."""
-    return F.when(t.rlike(r"^ *$"), F.lit("q")).otherwise(t)
+    return F.when(t.rlike(r"^ *\z"), F.lit("q")).otherwise(t)
 
 
 def normalize(t: Column) -> Column:

@@ -31,7 +31,7 @@ KEYPRESS_ACTIVITIES = ["Input", "Remove/Cut"]
 KNOWN_ACTIVITIES = ["Input", "Remove/Cut", "Nonproduction", "Replace", "Paste"]
 
 # Whole-string pattern of a move activity with its four offsets.
-MOVE_PATTERN = r"^Move From \[(\d+), (\d+)\] To \[(\d+), (\d+)\]$"
+MOVE_PATTERN = r"^Move From \[(\d+), (\d+)\] To \[(\d+), (\d+)\]\z"
 
 # Numeric event columns profiled per session, in feature order.
 NUMERIC_COLUMNS = ["down_time", "up_time", "action_time", "cursor_position", "word_count", "event_id"]

@@ -32,11 +32,6 @@ from keytrail.sources.storage import workspace
 
 log = logging.getLogger(__name__)
 
-# Trees per fold model when a job is run as is. MLlib fits trees one after
-# another, so the presets' full counts (up to 2,500 trees x 10 folds) are kept
-# for explicit runs with `tree_budget=None`; the budget keeps trees x step.
-TREE_BUDGET = 20
-
 
 def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.keystrokes(spark, tables_dir)
@@ -410,56 +405,65 @@ def _presets(spark: SparkSession, tables_dir: str) -> dict:
     return TR.load_presets(tables.model_presets(spark, tables_dir))
 
 
-def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "lgbm",
-               tree_budget: int | None = TREE_BUDGET) -> DataFrame:
-    """Per fold of one preset: training and validation rows and validation RMSE."""
+def _quick_presets(spark: SparkSession, tables_dir: str) -> dict:
+    """The settings of the `quick` preset for each of the three models."""
+    quick = TR.preset(_presets(spark, tables_dir), "quick")
+    return {m: TR.Preset(**{**TR.asdict(quick), "name": m}) for m in V.MODELS}
+
+
+def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "quick") -> DataFrame:
+    """Per fold of one preset: training and validation rows and validation RMSE; the models are saved."""
+    p = TR.preset(_presets(spark, tables_dir), preset)
     wide = _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
-    p = TR.preset(_presets(spark, tables_dir), preset).within(tree_budget)
-    rows = wide.where(F.col("score").isNotNull())
-    folds = V.stratified_folds(rows.select("id", "score"))
-    table = TR.prepare(rows.drop("score").join(folds, "id"), feats)
+    table = TR.prepare(wide.drop("score").join(stratified_folds(spark, tables_dir), "id"), feats)
     results = TR.fit_preset(table, feats, p)
+    folder = workspace(spark, "fold_models")
+    for r in results:
+        r.fitted.write().save(f"{folder}/{preset}/{r.fold}")
+    log.info("fold models saved to %s", folder)
     return spark.createDataFrame(
         [(preset, r.fold, r.train_rows, r.valid_rows, r.valid_rmse) for r in results],
         "model string, fold int, train_rows bigint, valid_rows bigint, valid_rmse double")
 
 
-def _cross_validation(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET,
-                      presets: dict | None = None) -> "TR.CrossValidation":
+def _cross_validation(spark: SparkSession, tables_dir: str, presets: dict | None = None) -> "TR.CrossValidation":
     wide = _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
-    cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), tree_budget=tree_budget)
+    cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), stratified_folds(spark, tables_dir))
     log.info("cross-validation report %s", cv.report)
     return cv
 
 
-def oof_predictions(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
+def oof_predictions(spark: SparkSession, tables_dir: str, presets: dict | None = None) -> DataFrame:
     """Every scored session predicted by each preset's model of the fold that did not see it."""
-    cv = _cross_validation(spark, tables_dir, tree_budget)
-    return TR.stacked_predictions(cv.results)
+    return TR.stacked_predictions(_cross_validation(spark, tables_dir, presets).results)
 
 
-def train_bundle(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET):
+def train_bundle(spark: SparkSession, tables_dir: str, presets: dict | None = None):
     """Cross-validate the three presets and save their fold models; returns (result, bundle path)."""
-    cv = _cross_validation(spark, tables_dir, tree_budget)
+    cv = _cross_validation(spark, tables_dir, presets)
     path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
     log.info("model bundle saved to %s", path)
     return cv, path
 
 
-def cv_blend_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
+def quick_bundle(spark: SparkSession, tables_dir: str) -> str:
+    """Path of a bundle whose three models have the settings of the `quick` preset."""
+    return train_bundle(spark, tables_dir, _quick_presets(spark, tables_dir))[1]
+
+
+def cv_blend_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table."""
-    cv, _ = train_bundle(spark, tables_dir, tree_budget)
+    cv, _ = train_bundle(spark, tables_dir)
     return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
                          "ensemble_optimized_preds")
 
 
-def text_only_training(spark: SparkSession, tables_dir: str, tree_budget: int | None = TREE_BUDGET) -> DataFrame:
+def text_only_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-fold training and blend on the 69 text features of exported essays."""
-    wide = ES.text_features_wide(_normalized_essays(spark, tables_dir)).join(
-        tables.scores(spark, tables_dir), "id")
-    cv = TR.cross_validate(wide, ES.TEXT_FEATURE_COLUMNS, _presets(spark, tables_dir), tree_budget=tree_budget)
+    wide = ES.text_features_wide(_normalized_essays(spark, tables_dir))
+    cv = TR.cross_validate(wide, ES.TEXT_FEATURE_COLUMNS, _presets(spark, tables_dir), stratified_folds(spark, tables_dir))
     log.info("text-only cross-validation report %s", cv.report)
     TR.save_bundle(cv, workspace(spark, "text_model_bundle"))
     return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
@@ -468,10 +472,7 @@ def text_only_training(spark: SparkSession, tables_dir: str, tree_budget: int |
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold models saved and reloaded predict exactly what they predicted before."""
-    presets = _presets(spark, tables_dir)
-    quick = TR.preset(presets, "quick")
-    tiny = {m: TR.Preset(**{**TR.asdict(quick), "name": m}) for m in V.MODELS}
-    cv = _cross_validation(spark, tables_dir, presets=tiny)
+    cv = _cross_validation(spark, tables_dir, _quick_presets(spark, tables_dir))
     path = TR.save_bundle(cv, workspace(spark, "roundtrip_bundle"))
     bundle = TR.load_bundle(spark, path)
     wide = _labelled_features(spark, tables_dir)
@@ -489,22 +490,23 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def score_new_sessions(spark: SparkSession, tables_dir: str, bundle_path: str | None = None,
-                       tree_budget: int | None = TREE_BUDGET) -> DataFrame:
-    """Predicted scores of unscored sessions from a saved bundle."""
-    if bundle_path is None:
-        _, bundle_path = train_bundle(spark, tables_dir, tree_budget)
-    bundle = TR.load_bundle(spark, bundle_path)
+def score_new_sessions(spark: SparkSession, tables_dir: str, bundle_path: str | None = None) -> DataFrame:
+    """Predicted scores of unscored sessions, written as a table.
+
+    Without a bundle, one with the settings of the `quick` preset is trained first.
+    """
+    bundle = TR.load_bundle(spark, bundle_path or quick_bundle(spark, tables_dir))
     wide = _labelled_features(spark, tables_dir)
-    return TR.score(bundle, wide.where(F.col("score").isNull()))
+    path = workspace(spark, "predictions")
+    TR.score(bundle, wide.where(F.col("score").isNull())).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7,
-                          tree_budget: int | None = TREE_BUDGET) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7) -> DataFrame:
     """Random search around each preset, scored by pooled out-of-fold RMSE."""
     wide = _labelled_features(spark, tables_dir)
     rows = TR.search(wide, FM.model_input_columns(wide), _presets(spark, tables_dir), trials, seed,
-                     tree_budget=tree_budget)
+                     stratified_folds(spark, tables_dir))
     return spark.createDataFrame(
         [(r["model"], r["trial"], r["max_iter"], r["step_size"], r["max_depth"], r["min_instances_per_node"],
           r["subsampling_rate"], r["feature_subset"], r["cv_rmse"], r["best"]) for r in rows],

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytrail import jobs, schemas
+from keytrail.functions.text import normalize
 from keytrail.operators import replay
 
-from .bruteforce import normalize, replay_all
+from .bruteforce import replay_all
 
 SINGLE_EDITS = [
     ("Input", "X", 3, "abXcdef"),
@@ -68,6 +69,8 @@ def test_product_to_keys_and_timeratio(spark, data_root):
     kp = ev[ev.activity.isin(["Input", "Remove/Cut"])].groupby("id").size()
     up = ev.groupby("id").up_time.max()
     ptk = {r.id: r.product_to_keys for r in jobs.product_to_keys(spark, d).collect()}
+    tidy = spark.createDataFrame(list(texts.items()), "id string, t string").select("id", F.char_length(normalize(F.col("t"))))
+    tidy = {r[0]: r[1] for r in tidy.collect()}
     tlt = {r.id: r.text_length_timeratio for r in jobs.text_length_timeratio(spark, d).collect()}
     assert set(ptk) == set(texts) == set(tlt)
     for i, t in texts.items():
@@ -79,7 +82,7 @@ def test_product_to_keys_and_timeratio(spark, data_root):
         if up[i] == 0:
             assert tlt[i] is None
         else:
-            assert math.isclose(tlt[i], len(normalize(t)) / (up[i] / 1000))
+            assert math.isclose(tlt[i], tidy[i] / (up[i] / 1000))
 
 
 def test_session_quality_report(spark, data_root):
