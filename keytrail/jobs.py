@@ -25,6 +25,7 @@ from keytrail.operators import sessions as SE
 from keytrail.plans import feature_matrix as FM
 from keytrail.plans import log_features as LF
 from keytrail.plans import training as TR
+from keytrail.operators import timeline as TL
 from keytrail.operators import validation as V
 from keytrail.sources import ingest as IN
 from keytrail.sources import tables
@@ -106,6 +107,11 @@ def parsed_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.parsed_edits(_keys(spark, tables_dir))
 
 
+def burst_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characters produced and removed per session and minute of writing time."""
+    return TL.burst_timeline(_keys(spark, tables_dir))
+
+
 def segment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per segment with its events, keypresses and first pause."""
     return PA.segment_table(_annotated(spark, tables_dir))

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keytrail import schemas
 
@@ -45,16 +46,16 @@ def model_presets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_presets")
 
 
-def read_keystrokes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read keystroke logs delivered as CSV text with the declared schema.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table delivered as CSV text with its declared schema.
 
-    Quoted fields may span lines and hold doubled quotes, commas, lone spaces
-    and backslashes; an empty unquoted field is NULL and the text `NA` stays
-    text. Multi-line CSV is read one file per task, so large deliveries should
-    be converted once to Parquet (see `convert_keystrokes_csv`).
+    Each file starts with a header line. Quoted fields may span lines and hold
+    doubled quotes, commas, lone spaces and backslashes; an empty unquoted field
+    is NULL and the text `NA` stays text. A file is read by one task, so large
+    deliveries should come in many files and be converted once to Parquet.
     """
     return (
-        spark.read.schema(schemas.KEYSTROKES)
+        spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -68,6 +69,17 @@ def read_keystrokes_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_keystrokes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Keystroke logs delivered as CSV files."""
+    return read_csv(spark, path, schemas.KEYSTROKES)
+
+
+def convert_scores_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
+    """Convert essay scores delivered as CSV files once to a Parquet table and return the table."""
+    read_csv(spark, csv_path, schemas.ESSAY_SCORES).write.mode("overwrite").parquet(parquet_path)
+    return spark.read.schema(schemas.ESSAY_SCORES).parquet(parquet_path)
+
+
 def convert_keystrokes_csv(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
     """Convert a CSV delivery once to a Parquet table and return the table."""
     read_keystrokes_csv(spark, csv_path).write.mode("overwrite").parquet(parquet_path)
