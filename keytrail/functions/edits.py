@@ -1,4 +1,4 @@
-"""Parsing of editing events and the text splice used by replay.
+"""Parsing of editing events into what they do to a text.
 
 Offsets follow slice semantics on code points: an index past the end means
 the end, and a negative index i means max(len + i, 0).
@@ -6,7 +6,7 @@ the end, and a negative index i means max(len + i, 0).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.functions.vocabulary import MOVE_PATTERN
@@ -51,54 +51,31 @@ def parsed_edit_columns() -> list[Column]:
     ]
 
 
-# SQL lambda body applying one parsed edit `e` to text `t`. Kept as SQL text
-# because the fold runs as Spark's built-in `aggregate` higher-order function.
-def _idx(i: str, n: str) -> str:
-    return f"(CASE WHEN {i} < 0 THEN greatest({n} + {i}, 0) ELSE least({i}, {n}) END)"
+def with_edits(events: DataFrame) -> DataFrame:
+    """Add `edit`: what an event does to a text t, or NULL if it does nothing.
 
-
-def _slice(t: str, i: str, j: str | None, n: str) -> str:
-    """t[i:j] with slice clamping; j None means to the end."""
-    a = _idx(i, n)
-    if j is None:
-        return f"substring({t}, {a} + 1)"
-    b = _idx(j, n)
-    return f"(CASE WHEN {b} > {a} THEN substring({t}, {a} + 1, {b} - {a}) ELSE '' END)"
-
-
-def apply_edit_sql(t: str = "acc.t", e: str = "e") -> str:
-    n = f"char_length({t})"
-    ins_s = f"({e}.cursor_position - char_length({e}.new_text))"
-    rep_s = f"({e}.cursor_position - char_length({e}.new_text))"
-    rep_e = f"({rep_s} + char_length({e}.old_text))"
-    rem_s = f"{e}.cursor_position"
-    rem_e = f"({e}.cursor_position + char_length({e}.old_text))"
-    a, b, c, d = (f"{e}.from_start", f"{e}.from_end", f"{e}.to_start", f"{e}.to_end")
-    move_fwd = "concat(" + ", ".join([
-        _slice(t, "0", a, n), _slice(t, b, d, n), _slice(t, a, b, n), _slice(t, d, None, n)]) + ")"
-    move_back = "concat(" + ", ".join([
-        _slice(t, "0", c, n), _slice(t, a, b, n), _slice(t, c, a, n), _slice(t, b, None, n)]) + ")"
-    return f"""CASE
-      WHEN {e}.kind = 'move' THEN
-        CASE WHEN {a} < {c} THEN {move_fwd} WHEN {a} > {c} THEN {move_back} ELSE {t} END
-      WHEN {e}.kind = 'replace' THEN
-        CASE WHEN {e}.new_text IS NULL OR {e}.old_text IS NULL THEN {t}
-             ELSE concat({_slice(t, '0', rep_s, n)}, {e}.new_text, {_slice(t, rep_e, None, n)}) END
-      WHEN {e}.kind = 'remove' THEN
-        CASE WHEN {e}.old_text IS NULL THEN {t}
-             ELSE concat({_slice(t, '0', rem_s, n)}, {_slice(t, rem_e, None, n)}) END
-      ELSE
-        CASE WHEN {e}.new_text IS NULL THEN {t}
-             ELSE concat({_slice(t, '0', ins_s, n)}, {e}.new_text, {_slice(t, ins_s, None, n)}) END
-    END"""
-
-
-def replay_fold_sql(edits: str = "edits") -> str:
-    """Fold a sorted array of edit structs over '' ; repeated event ids apply once."""
-    body = apply_edit_sql("acc.t", "e")
-    return f"""aggregate(
-      {edits},
-      named_struct('t', '', 'e', CAST(-1 AS BIGINT)),
-      (acc, e) -> CASE WHEN e.event_id = acc.e THEN acc
-                       ELSE named_struct('t', {body}, 'e', e.event_id) END,
-      acc -> acc.t)"""
+    A splice gives `t[:start] + new_text + t[end:]`; a move has the four offsets instead.
+    The columns are added step by step, so that no pattern is matched twice for an event.
+    """
+    kind, p, old_length = F.col("_kind"), F.col("cursor_position"), F.char_length("_old")
+    tc = F.col("text_change")
+    offsets = F.when(kind == "move", F.regexp_extract_all("activity", F.lit(r"(\d+)"), F.lit(1)))
+    # Offsets too large for a long still mean "past the end".
+    offset = lambda i: F.when(kind == "move", F.coalesce(F.col("_offsets")[i].try_cast("bigint"), F.lit(_LONG_MAX)))
+    edit = F.struct(
+        "event_id",
+        F.col("_start").cast("long").alias("start"),
+        (F.col("_start") + old_length).cast("long").alias("end"),
+        F.col("_new").alias("new_text"),
+        *[offset(i).alias(name) for i, name in enumerate(["from_start", "from_end", "to_start", "to_end"])],
+    )
+    return (
+        events.withColumn("_kind", F.when(F.col("activity") != "Nonproduction", edit_kind()))
+        .withColumn("_parts", F.when(kind == "replace", F.split(tc, REPLACE_SEPARATOR, -1)))
+        .withColumn("_offsets", offsets)
+        .withColumn("_old", F.when(kind == "replace", F.get("_parts", F.lit(0))).when(kind == "remove", tc).when(kind == "insert", ""))
+        .withColumn("_new", F.when(kind == "replace", F.get("_parts", F.lit(1))).when(kind == "insert", tc).when(kind == "remove", ""))
+        .withColumn("_start", F.when(kind == "remove", p).otherwise(p - F.char_length("_new")))
+        .withColumn("edit", F.when((kind == "move") | (F.col("_start") + old_length).isNotNull(), edit))
+        .drop("_kind", "_parts", "_offsets", "_old", "_new", "_start")
+    )

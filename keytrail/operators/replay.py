@@ -1,19 +1,37 @@
 """Rebuild each session's final text from its editing events.
 
-Replay is a fold: every edit depends on the text so far, so a session's edits
-are applied in `event_id` order by one task. Sessions are independent and run
-in parallel. Edits are parsed into structs before the shuffle, Nonproduction
-events never leave the map side, and the fold is Spark's built-in
-`aggregate`, so no row crosses into Python.
+Every edit depends on the text before it, yet no task holds all edits of a session. They
+are cut into chunks of `event_id div chunk_size`, and
+
+1. each chunk gives the length of the text after it as a function of the length before;
+2. these functions, followed from the start of a session, give the length at the start of
+   each chunk;
+3. each chunk's edits are applied to a text of that length whose characters are still
+   unknown, which leaves a list of new pieces and stretches of the earlier text;
+4. neighbouring lists are joined, up to `FAN_IN` at a time, until one is left: the text.
+
+In 2 and 4 the number of rounds grows with the logarithm of the longest session.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytrail.functions.edits import parsed_edit_columns, replay_fold_sql
-from keytrail.operators.events import deduplicate, is_keypress
+from keytrail.functions.edits import parsed_edit_columns, with_edits
+from keytrail.functions.splices import LengthAfter, Move, Pieces, Splice
+from keytrail.operators.events import DEFAULT_CHUNK_SIZE, deduplicate, is_keypress
+from keytrail.sources.storage import materialize
+
+#: Chunks, or results for several chunks, that one task puts together.
+FAN_IN = 32
+
+_FUNCTION = "id string, node long, x array<long>, y array<long>, slope long"
+_PIECES = "id string, node long, pieces array<struct<start: long, end: long, text: string>>"
+_PIECE_LIST = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())]))
 
 
 def parsed_edits(events: DataFrame) -> DataFrame:
@@ -27,39 +45,135 @@ def parsed_edits(events: DataFrame) -> DataFrame:
     )
 
 
-def _edit_struct() -> F.Column:
-    cols = parsed_edit_columns()
-    return F.struct(
-        F.col("event_id"), *cols, F.col("cursor_position"), is_keypress().alias("keypress"),
+def _edits(chunk: pa.StructArray) -> list[Splice | Move]:
+    """The edits of a chunk in order."""
+    column = lambda name: chunk.field(name).to_pylist()
+    edits = list(map(Splice, column("start"), column("end"), column("new_text")))
+    if chunk.field("start").null_count:
+        moves = map(Move, *map(column, ("from_start", "from_end", "to_start", "to_end")))
+        edits = [move if edit.start is None else edit for edit, move in zip(edits, moves)]
+    return edits
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Splice | Move]]]:
+    for batch in batches:
+        edits, bounds = batch.column("edits").values, batch.column("edits").offsets.to_pylist()
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1), _edits(edits.slice(bounds[k], bounds[k + 1] - bounds[k]))
+
+
+def _length_functions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, edits in _chunks(batches):
+        # Nothing stands before the first chunk, so its function is needed for length 0 only.
+        found = LengthAfter(slope=0 if row.column("node")[0].as_py() == 0 else 1)
+        for edit in edits:
+            found.apply(edit)
+        yield pa.RecordBatch.from_arrays(
+            [row.column("id"), row.column("node"), pa.array([found.x]), pa.array([found.y]), pa.array([found.slope])],
+            names=["id", "node", "x", "y", "slope"],
+        )
+
+
+def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each row of `_by_parent`, and its nodes in order."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            yield row, row["nodes"]
+
+
+def _by_parent(nodes: DataFrame) -> DataFrame:
+    """One row per `FAN_IN` neighbouring nodes, numbered like a chunk, with the nodes in order."""
+    node = F.struct("node", *[c for c in nodes.columns if c not in ("id", "node")])
+    return nodes.groupBy("id", F.expr(f"node div {FAN_IN}").alias("parent")).agg(
+        F.sort_array(F.collect_list(node)).alias("nodes")
     )
 
 
-def replay(events: DataFrame, with_keypresses: bool = False) -> DataFrame:
+def _one_function(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, nodes in _children(batches):
+        whole, *later = [LengthAfter(n["x"], n["y"], n["slope"]) for n in nodes]
+        for function in later:
+            whole.then(function.x, function)
+        yield pa.RecordBatch.from_pydict(
+            {"id": [row["id"]], "node": [row["parent"]], "x": [whole.x], "y": [whole.y], "slope": [whole.slope]})
+
+
+def _followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, nodes in _children(batches):
+        lengths = [row["before"]]
+        for n in nodes[:-1]:
+            lengths.append(LengthAfter(n["x"], n["y"], n["slope"])(lengths[-1]))
+        yield pa.RecordBatch.from_pydict(
+            {"id": [row["id"]] * len(nodes), "node": [n["node"] for n in nodes], "before": lengths})
+
+
+def _lengths_before(functions: DataFrame, last: int) -> DataFrame:
+    """(id, node, before): the length of the text in front of each node, numbered up to `last`."""
+    grouped = _by_parent(functions)
+    if last < FAN_IN:
+        known = grouped.withColumn("before", F.lit(0).cast("long"))
+    else:
+        grouped = materialize(grouped, "length_functions")
+        before = _lengths_before(grouped.mapInArrow(_one_function, _FUNCTION), last // FAN_IN)
+        known = grouped.join(before.withColumnRenamed("node", "parent"), ["id", "parent"])
+    return known.mapInArrow(_followed, "id string, node long, before long")
+
+
+def _listed(session: str, node: int, text: Pieces) -> pa.RecordBatch:
+    """A row with the pieces of a text: new ones have a text, stretches of the earlier text a start and an end."""
+    rows = [{"text": p} if isinstance(p, str) else {"start": p.start, "end": p.stop} for p in text.merged()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([session]), pa.array([node]), pa.array([rows], _PIECE_LIST)], names=["id", "node", "pieces"])
+
+
+def _applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, edits in _chunks(batches):
+        text = Pieces([range(row.column("before")[0].as_py())])
+        for edit in edits:
+            text.apply(edit)
+        yield _listed(row.column("id")[0].as_py(), row.column("node")[0].as_py(), text)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, nodes in _children(batches):
+        first, *later = [
+            [range(p["start"], p["end"]) if p["text"] is None else p["text"] for p in n["pieces"]] for n in nodes
+        ]
+        text = Pieces(first)
+        for pieces in later:
+            text = text.then(pieces)
+        yield _listed(row["id"], row["parent"], text)
+
+
+def replay(events: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """One row per session: `id`, `revealed_text` ('' for a session without edits).
 
-    Repeated rows are dropped inside the fold (equal event ids are adjacent
-    after sorting), so the raw log needs no separate de-duplication shuffle.
-    With `with_keypresses`, also `keypresses`: distinct Input and Remove/Cut
-    events, which are always editing events and so are in the same array.
+    Repeated rows count once. An edit without a text or a cursor position changes nothing.
     """
-    edit = F.when(F.col("activity") != "Nonproduction", _edit_struct())
-    # Hash by session into the configured number of partitions so the folds,
-    # which are CPU-heavy but small in bytes, are not merged into few tasks.
+    columns = ["id", "event_id", "activity", "text_change", "cursor_position"]
+    # Edits are few bytes but much work, so they aren't merged into fewer tasks than configured.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edits = events.select("id", edit.alias("edit")).repartition(parts, "id")
-    collected = edits.groupBy("id").agg(F.sort_array(F.collect_list("edit")).alias("edits"))
-    cols = [F.col("id"), F.expr(replay_fold_sql("edits")).alias("revealed_text")]
-    if with_keypresses:
-        kp_ids = F.transform(F.filter("edits", lambda e: e["keypress"]), lambda e: e["event_id"])
-        cols.append(F.size(F.array_distinct(kp_ids)).cast("long").alias("keypresses"))
-    return collected.select(*cols)
+    chunks = materialize(
+        with_edits(events.select(*columns))
+        .withColumn("node", F.expr(f"event_id div {int(chunk_size)}"))
+        .repartition(parts, "id", "node")
+        .groupBy("id", "node")
+        .agg(F.sort_array(F.collect_set("edit")).alias("edits")),
+        "edits",
+    )
+    last = chunks.agg(F.max("node")).first()[0] or 0
+    lengths = _lengths_before(chunks.mapInArrow(_length_functions, _FUNCTION), last)
+    pieces = chunks.join(lengths, ["id", "node"]).select("id", "node", "before", "edits").mapInArrow(_applied, _PIECES)
+    while last:
+        pieces = _by_parent(pieces).mapInArrow(_joined, _PIECES)
+        last //= FAN_IN
+    return pieces.select("id", F.array_join("pieces.text", "").alias("revealed_text"))
 
 
 def product_to_keys(events: DataFrame) -> DataFrame:
     """Replayed text length per keypress; NULL for a session without keypresses."""
-    r = replay(events, with_keypresses=True)
-    return r.select(
-        "id",
-        F.try_divide(F.char_length("revealed_text").cast("double"), F.col("keypresses").cast("double"))
-        .alias("product_to_keys"),
-    )
+    keys = deduplicate(events.where(is_keypress()).select("id", "event_id")).groupBy("id").agg(F.count("*").alias("keypresses"))
+    length = F.char_length("revealed_text").cast("double")
+    return replay(events).join(keys, "id", "left").select(
+        "id", F.try_divide(length, F.col("keypresses").cast("double")).alias("product_to_keys"))
