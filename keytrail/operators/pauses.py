@@ -62,10 +62,10 @@ def keypress_pause_agg(with_median: bool = True) -> list[Column]:
     return pause_stats(keypress_gap(), "iw", with_median)
 
 
-def segment_first_pauses(annotated: DataFrame) -> DataFrame:
-    """Gap of the first keypress of every word, sentence and paragraph segment.
+def segment_first_pauses(annotated: DataFrame, levels=SEGMENT_LEVELS) -> DataFrame:
+    """Gap of the first keypress of every segment of the given levels.
 
-    Keypress rows are fanned out to their three segments and reduced with
+    Keypress rows are fanned out to their segments and reduced with
     `min_by` per (id, level, segment); Spark combines map-side before the
     shuffle, so a session's segments never meet in one place as raw events.
     """
@@ -73,7 +73,7 @@ def segment_first_pauses(annotated: DataFrame) -> DataFrame:
         "id", "event_id", "gap_ms",
         F.explode(F.array(*[
             F.struct(F.lit(level).alias("level"), F.col(col).alias("segment"))
-            for _, level, col in SEGMENT_LEVELS
+            for _, level, col in levels
         ])).alias("s"),
     )
     return kp.groupBy("id", "s.level", "s.segment").agg(
@@ -82,10 +82,10 @@ def segment_first_pauses(annotated: DataFrame) -> DataFrame:
     )
 
 
-def segment_pause_agg(with_median: bool = True) -> list[Column]:
+def segment_pause_agg(with_median: bool = True, levels=SEGMENT_LEVELS) -> list[Column]:
     """bww_*, bws_*, bwp_* features over `segment_first_pauses` rows."""
     out = []
-    for prefix, level, _ in SEGMENT_LEVELS:
+    for prefix, level, _ in levels:
         out += pause_stats(F.when(F.col("level") == level, F.col("first_gap_ms")), prefix, with_median)
     return out
 
@@ -101,7 +101,7 @@ def keypress_pause_medians(annotated: DataFrame, large=DETECT) -> DataFrame:
     return median_seconds(group_medians(annotated, "id", [(name, keypress_gap())], large=large), [name])
 
 
-def segment_pause_medians(firsts: DataFrame, large=None) -> DataFrame:
+def segment_pause_medians(firsts: DataFrame, large=None, levels=SEGMENT_LEVELS) -> DataFrame:
     """`bww/bws/bwp_median_pause_time` per session over `segment_first_pauses` rows.
 
     `large` is `large_groups` of the annotated events: a session has at most
@@ -109,17 +109,17 @@ def segment_pause_medians(firsts: DataFrame, large=None) -> DataFrame:
     never outnumber its events.
     """
     measures = [(f"{prefix}_median_pause_time", F.when(F.col("level") == level, F.col("first_gap_ms")))
-                for prefix, level, _ in SEGMENT_LEVELS]
+                for prefix, level, _ in levels]
     return median_seconds(group_medians(firsts, "id", measures, large=large), [n for n, _ in measures])
 
 
-def segment_pause_features(annotated: DataFrame, large=DETECT) -> DataFrame:
-    """bww_*, bws_*, bwp_* features of every session with a keypress."""
+def segment_pause_features(annotated: DataFrame, large=DETECT, levels=SEGMENT_LEVELS) -> DataFrame:
+    """Pause features between segments of the given levels, for every session with a keypress."""
     if large is DETECT:
         large = large_groups(annotated, "id")
-    firsts = segment_first_pauses(annotated)
-    plain = firsts.groupBy("id").agg(*segment_pause_agg(with_median=False))
-    return plain.join(segment_pause_medians(firsts, large), "id", "left")
+    firsts = segment_first_pauses(annotated, levels)
+    plain = firsts.groupBy("id").agg(*segment_pause_agg(with_median=False, levels=levels))
+    return plain.join(segment_pause_medians(firsts, large, levels), "id", "left")
 
 
 def pauses_all(annotated: DataFrame, large=DETECT) -> DataFrame:
@@ -135,7 +135,8 @@ def pauses_all(annotated: DataFrame, large=DETECT) -> DataFrame:
 
 def pauses_between(annotated: DataFrame, prefix: str, large=DETECT) -> DataFrame:
     """One of bww, bws or bwp for every session with a keypress."""
-    return segment_pause_features(annotated, large).select("id", *pause_columns(prefix))
+    levels = [level for level in SEGMENT_LEVELS if level[0] == prefix]
+    return segment_pause_features(annotated, large, levels).select("id", *pause_columns(prefix))
 
 
 def pause_features(annotated: DataFrame, large=DETECT) -> DataFrame:
