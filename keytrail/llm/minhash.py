@@ -38,11 +38,6 @@ class Bands:
     rows: int
     bands: int
 
-    @classmethod
-    def for_recall(cls, similarity: float, rows: int, missed: float) -> Bands:
-        """As many bands as leave `missed` of the pairs at exactly `similarity` without a common bucket."""
-        return cls(similarity, rows, math.ceil(math.log(missed) / math.log(1 - similarity**rows)))
-
     @property
     def minima(self) -> int:
         """Minima per set, in whole 64-bit integers of packed bits."""

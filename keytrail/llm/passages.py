@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by MinHash over sentences."""
+"""Passages that repeat across documents, found by the hashes of short runs of words."""
 
 from __future__ import annotations
 
@@ -6,118 +6,129 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytrail.llm.batches import blocks
-from keytrail.llm.minhash import SKETCH, Bands, similar_components, sketched
-from keytrail.llm.words import Words, shingles_within, words
+from keytrail.llm.sizes import broadcast_if_small
+from keytrail.llm.words import Words, shingles, words
 from keytrail.sources.storage import materialize
 
-SHINGLE_WORDS = 5
-#: One minimum a band; a pair at a similarity of exactly 0.75 is missed 4 times in 1,000.
-BANDS = Bands.for_recall(similarity=0.75, rows=1, missed=0.005)
-#: Shorter sentences are no evidence of copying; they only fill gaps in a passage.
-SENTENCE_WORDS = 8
+#: Words are compared in runs of this length. Of as many neighbouring runs one at least is sampled.
+RUN_WORDS = 8
 PASSAGE_WORDS = 20
-#: An id is a document's id and the number of a sentence's first word.
+#: An id is a document's id and the number of a run's first word.
 _WORD_BITS = 24
+_RUNS = "id long, run long"
 
 
-def sentences(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First words and ends of all sentences of a batch of texts.
+def runs(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for the run of words that starts at each word, and which runs lie inside one text."""
+    n = len(found.hashes)
+    whole = np.repeat(found.first[1:], np.diff(found.first)) - np.arange(n) >= RUN_WORDS
+    hashes = np.zeros(n, dtype=np.uint64)
+    if whole.any():
+        every = shingles(found.hashes, RUN_WORDS)
+        hashes[: len(every)] = every
+    return hashes, whole
+
 
-    A sentence ends with a line, or with a word whose last character is . ! or ?
-    Nothing depends on what stands before it, so a passage copied into another text is
-    cut into the same sentences there, but for the first and the last.
+def sampled(hashes: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Which runs have the smallest hash of any RUN_WORDS neighbouring ones that hold them.
+
+    The choice depends on the words nearby only, so two texts that share 2 * RUN_WORDS - 1
+    words in a row have a sampled run in common, wherever these words stand. No such
+    neighbours span two texts, as the last RUN_WORDS - 1 words of a text start no run.
     """
-    n = len(found.hashes)
-    if not n:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    lines = np.cumsum(found.data == ord("\n"))
-    over = np.isin(found.data[found.ends - 1], np.frombuffer(b".!?", dtype=np.uint8))
-    over[:-1] |= lines[found.starts[1:]] > lines[found.ends[:-1] - 1]
-    over[found.first[found.first > 0] - 1] = True
-    ends = np.flatnonzero(over) + 1
-    return np.concatenate(([0], ends[:-1])), ends
+    beside = np.full(RUN_WORDS - 1, np.iinfo(np.uint64).max)
+    ranks = np.concatenate((beside, np.where(whole, hashes, beside[0]), beside))
+    least = np.lib.stride_tricks.sliding_window_view(ranks, RUN_WORDS)
+    smallest = least[:, 0].copy()
+    for k in range(1, RUN_WORDS):
+        np.minimum(smallest, least[:, k], out=smallest)
+    chosen = np.zeros(len(hashes), dtype=bool)
+    for k in range(RUN_WORDS):
+        chosen |= smallest[k : k + len(hashes)] == hashes
+    return chosen & whole
 
 
-def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Passages of documents that other documents hold too, exactly or nearly.
+def _doc_of(name: str) -> Column:
+    return F.shiftright(name, _WORD_BITS)
+
+
+def _in_several_documents(found: DataFrame, name: str) -> DataFrame:
+    """The rows of `found` (id, run) whose run other documents hold too, with the first id that has it."""
+    shared = (
+        found.groupBy("run")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where(_doc_of("first") != _doc_of("last"))
+        .select("run", "first")
+    )
+    return found.join(broadcast_if_small(materialize(shared, name)), "run").select("id", "first")
 
-    `docs` has doc_id (distinct) and text. Paragraphs are compared by their sentences,
-    because copied passages often stand inside another paragraph. Sentences are similar if
-    their sets of five-word shingles have a Jaccard similarity of `bands.similarity` or
-    more; similar sentences form components. Neighbouring sentences of a document whose
-    components span several documents are one passage if they have `least_words` words.
+
+def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Passages of documents that other documents hold too, exactly or with small changes.
+
+    `docs` has doc_id (distinct) and text. Words are runs of characters other than ASCII
+    white space, with A-Z lower-cased; lines and punctuation part nothing, because copied
+    passages often stand inside another paragraph. A passage consists of runs of RUN_WORDS
+    words that stand in other documents as well, with fewer than RUN_WORDS other words
+    between two of them, and has `least_words` words. Every passage of 2 * RUN_WORDS - 1
+    words or more that was copied unchanged is found to its first and last word.
 
     Returns a row for each such passage: doc_id, first_word (from 0), n_words, first_doc_id
-    (the first document that holds its first sentence) and kept (whether all its sentences
-    are the first of their kind, so that it stays when repeats are removed). Documents
-    without repeated passages, and null or empty texts, give no row. Ids must lie within
-    39 bits, and texts may have 16 million words.
+    (the first document that holds its first run) and kept (whether all its runs are the
+    first of their kind, so that it stays when repeats are removed). Documents without
+    repeated passages, and null or empty texts, give no row. Ids must lie within 39 bits,
+    and texts may have 16 million words.
+
+    1. A sample of all runs, chosen by their words, shows where documents share passages.
+    2. Only near these places every run is compared, which gives the passages' borders.
     """
     texts = docs.select("doc_id", "text")
 
-    def units(block: pa.RecordBatch) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
-        found = words(block.column("text").to_pylist())
-        starts, ends = sentences(found)
-        long = ends - starts >= SENTENCE_WORDS
-        starts, ends = starts[long], ends[long]
-        row = np.searchsorted(found.first, starts, side="right") - 1
-        at = starts - found.first[row]
-        ids = (block.column("doc_id").to_numpy(zero_copy_only=False)[row].astype(np.int64) << _WORD_BITS) + at
-        return ids, found, starts, ends
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(block: pa.RecordBatch, found: Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(chosen)
+        row = np.searchsorted(found.first, at, side="right") - 1
+        names = block.column("doc_id").to_numpy(zero_copy_only=False)[row].astype(np.int64)
+        ids = (names << _WORD_BITS) + at - found.first[row]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes[at].view(np.int64))], names=["id", "run"])
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            ids, found, starts, ends = units(block)
-            flat = shingles_within(found.hashes, starts, ends, SHINGLE_WORDS)
-            yield sketched(ids, flat, ends - starts - SHINGLE_WORDS + 1, bands)
+            found = words(block.column("text").to_pylist())
+            hashes, whole = runs(found)
+            yield rows(block, found, hashes, sampled(hashes, whole))
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            ids, found, starts, ends = units(block)
-            asked = block.column("ids").flatten().to_numpy()
-            chosen = np.flatnonzero(np.isin(ids, asked))
-            starts, ends = starts[chosen], ends[chosen]
-            flat = shingles_within(found.hashes, starts, ends, SHINGLE_WORDS)
-            cuts = np.cumsum(ends - starts - SHINGLE_WORDS + 1)[:-1]
-            sets = [np.unique(s).view(np.int64) for s in np.split(flat, cuts)] if len(chosen) else []
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[chosen]), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"]
-            )
-
-    def shingles_of(ids: DataFrame) -> DataFrame:
-        by_doc = ids.groupBy(F.shiftright("id", _WORD_BITS).alias("doc_id")).agg(F.collect_list("id").alias("ids"))
-        return texts.join(by_doc, "doc_id").mapInArrow(full_sets, "id long, shingles array<long>")
-
-    sketches = materialize(texts.mapInArrow(sketch, SKETCH), "sentences")
-    components = materialize(similar_components(sketches, shingles_of, bands), "sentence_components")
-    doc_of = lambda name: F.shiftright(name, _WORD_BITS)
-    shared = (
-        components.groupBy("component")
-        .agg(F.max("id").alias("last"))
-        .where(doc_of("component") != doc_of("last"))
-        .select("component")
-    )
-    start = F.col("id").bitwiseAND(F.lit((1 << _WORD_BITS) - 1))
-    repeated = (
-        components.join(shared, "component")
-        .join(sketches.select("id", "n"), "id")
-        .select("id", doc_of("id").alias("doc_id"), "component", start.alias("start"), (start + F.col("n") + SHINGLE_WORDS - 1).alias("end"))
-    )
+            found = words(block.column("text").to_pylist())
+            hashes, whole = runs(found)
+            places = block.column("places")
+            at = places.flatten().to_numpy() + np.repeat(found.first[:-1], places.value_lengths().to_numpy())
+            near = np.zeros(len(hashes), dtype=bool)
+            for k in range(1 - RUN_WORDS, RUN_WORDS):
+                near[np.clip(at + k, 0, len(hashes) - 1)] = True
+            yield rows(block, found, hashes, near & whole)
+
+    samples = materialize(texts.mapInArrow(sample, _RUNS), "sampled_runs")
+    word = F.col("id").bitwiseAND(F.lit((1 << _WORD_BITS) - 1))
+    places = _in_several_documents(samples, "shared_samples").groupBy(_doc_of("id").alias("doc_id")).agg(F.collect_list(word).alias("places"))
+    every = materialize(texts.join(places, "doc_id").mapInArrow(nearby, _RUNS), "runs_nearby")
+
+    repeated = _in_several_documents(every, "shared_runs").select("id", "first", _doc_of("id").alias("doc_id"), word.alias("start"))
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("end").over(in_order) >= SENTENCE_WORDS, F.lit(True))
+    apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) >= 2 * RUN_WORDS, F.lit(True))
     return (
         repeated.withColumn("apart", apart)
         .withColumn("passage", F.sum(F.col("apart").cast("int")).over(in_order))
         .groupBy("doc_id", "passage")
         .agg(
             F.min("start").alias("first_word"),
-            (F.max("end") - F.min("start")).alias("n_words"),
-            doc_of(F.min_by("component", "start")).alias("first_doc_id"),
-            F.every(F.col("component") == F.col("id")).alias("kept"),
+            (F.max("start") - F.min("start") + RUN_WORDS).alias("n_words"),
+            _doc_of(F.min_by("first", "start")).alias("first_doc_id"),
+            F.every(F.col("first") == F.col("id")).alias("kept"),
         )
         .where(F.col("n_words") >= least_words)
         .drop("passage")

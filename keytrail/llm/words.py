@@ -98,14 +98,3 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     for k, power in enumerate(_powers(size)):
         out += hashes[k : k + n] * power
     return mix(out + np.uint64(size))
-
-
-def shingles_within(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the runs of `size` words inside each range of words, end to end.
-
-    Ranges have at least `size` words, and so range i gives `ends[i] - starts[i] - size + 1`.
-    """
-    every = shingles(hashes, size)
-    counts = ends - starts - size + 1
-    first = np.repeat(starts - (np.cumsum(counts) - counts), counts)
-    return every[first + np.arange(len(first))]

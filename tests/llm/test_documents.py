@@ -102,7 +102,29 @@ def test_passages_in_different_documents(spark):
     texts = {1: f"Own words before {passage} and after.", 2: f"Quite another start\n{passage}", 3: LONG, 4: None, 5: "", 6: passage.split(".")[2] + "."}
     found = {r.doc_id: r for r in passages.repeated_passages(table(spark, texts)).collect()}
     assert set(found) == {1, 2}
-    assert found[1].kept and found[2].first_doc_id == 1 and found[2].n_words == 48  # the first sentence differs in text 1
+    assert found[1].kept and found[2].first_doc_id == 1 and not found[2].kept
+    assert [(found[k].first_word, found[k].n_words) for k in (1, 2)] == [(3, 60), (3, 60)]
+
+
+def test_passages_in_texts_without_punctuation(spark):
+    # Each passage of 20 to 50 words stands in two texts, at different places; text 99 and 199 repeat one word.
+    own = lambda doc, n: " ".join(f"d{doc}w{k}" for k in range(n))
+    copied = {k: " ".join(f"p{k}w{i}" for i in range(20 + k)) for k in range(31)}
+    texts = {k: f"{own(k, k)} {p} {own(-k, 40)}" for k, p in copied.items()}
+    texts |= {100 + k: f"{own(100 + k, 60 - k)} {p}" for k, p in copied.items()}
+    texts |= {99: "again " * 70, 199: f"{own(199, 5)} {'again ' * 60}"}
+    found = {r.doc_id: (r.first_word, r.n_words, r.first_doc_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == {
+        **{k: (k, 20 + k, k) for k in copied}, **{100 + k: (60 - k, 20 + k, k) for k in copied},
+        99: (0, 70, 99), 199: (5, 60, 99),
+    }
+
+
+def test_copied_passages_with_a_changed_word(spark):
+    text = [f"p{k}" for k in range(60)]
+    changed = " ".join([*text[:25], "other", *text[26:]])
+    found = passages.repeated_passages(table(spark, {1: " ".join(text), 2: changed})).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(1, 0, 60), (2, 0, 60)}
 
 
 def test_languages_and_toxicity(spark):
