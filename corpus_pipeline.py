@@ -23,9 +23,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without letters."""
-    model = languages.fit(docs, docs.select("doc_id", "text", "lang"))
-    return _without(docs, languages.identify(docs, model).where(F.col("lang_pred") == languages.UNKNOWN))
+    """Drop documents in which no language can be told: null texts and those without letters.
+
+    The others stay even if no document names its language, so that none can be learned.
+    """
+    return languages.with_language(docs, languages.fit(docs, docs.select("doc_id", "text", "lang")))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letters(text: str | None) -> bool:
+    return bool(text and _LETTER.search(text))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Occurrences in each bucket of the character n-grams of a text in lower case."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -52,8 +56,8 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; `und` with 0 for a text without letters."""
-        if not text or not _LETTER.search(text) or not self.languages:
+        """The likeliest language and its probability; `und` with 0 for a text without letters, or if none was learned."""
+        if not has_letters(text) or not self.languages:
             return UNKNOWN, 0.0
         used, values = _tf_idf(ngram_counts(text), self.idf)
         shares = _softmax((values @ self.weights[used]) / self.temperature)
@@ -160,3 +164,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `docs` whose text has a language; if the model has learned none, all whose text has letters."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(text: str | None) -> bool:
+        return shared.value.predict(text)[0] != UNKNOWN if shared.value.languages else has_letters(text)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            yield block.filter(pa.array([known(text) for text in block.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(choose, docs.schema)
