@@ -22,11 +22,32 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(materialize(ids.select("doc_id"), "rejected")), "doc_id", "left_anti")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """`docs` with one row for each doc_id.
+
+    Rows that repeat a doc_id are copies, of which one stays. Each row without a doc_id is a
+    document of its own and gets an id above all others.
+    """
+    name = F.col("doc_id")
+    counts = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    repeated = materialize(counts.where(name.isNull() | (F.col("rows") > 1)).select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return docs
+    again = broadcast_if_small(repeated.where(name.isNotNull()))
+    last = docs.agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+    named = docs.where(name.isNotNull())
+    unnamed = docs.where(name.isNull()).withColumn("doc_id", F.monotonically_increasing_id() + last + 1)
+    once = named.join(again, "doc_id", "left_anti").union(named.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return materialize(once.union(unnamed).select(docs.columns), "documents")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those without letters.
 
     The others stay even if no document names its language, so that none can be learned.
+    Later stages get one row for each doc_id.
     """
+    docs = one_row_each(docs)
     return languages.with_language(docs, languages.fit(docs, docs.select("doc_id", "text", "lang")))
 
 

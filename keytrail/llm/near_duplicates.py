@@ -22,15 +22,16 @@ SHINGLE_WORDS = 5
 def near_duplicates(docs: DataFrame, bands: Bands = BANDS, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents that are near copies of each other and choose one of each group.
 
-    `docs` has doc_id (distinct) and text; other columns are not read. Words are runs
+    `docs` has doc_id and text; other columns are not read. Rows that repeat a doc_id are copies. Words are runs
     of characters other than ASCII white space, with A-Z lower-cased. A document's set
     holds its distinct runs of `shingle_words` words, or all its words as one run if it
     has fewer. Documents whose sets have a Jaccard similarity of at least
     `bands.similarity` are linked, whatever the length of the texts.
 
-    Returns, for each document, doc_id, n_shingles (size of its set), component_id (the
+    Returns, for each row of `docs`, doc_id, n_shingles (size of its set), component_id (the
     smallest doc_id reachable over links) and kept (whether that is its own). A null or
     empty text, or one of white space only, has an empty set and is linked with nothing.
+    So has a row without doc_id.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
 
@@ -38,7 +39,7 @@ def near_duplicates(docs: DataFrame, bands: Bands = BANDS, shingle_words: int =
         found = words(block.column("text").to_pylist())
         for row, name in enumerate(block.column("id").to_pylist()):
             distinct = np.unique(shingles(found.of(row), shingle_words))
-            if len(distinct):
+            if len(distinct) and name is not None:
                 yield name, distinct
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +68,7 @@ def near_duplicates(docs: DataFrame, bands: Bands = BANDS, shingle_words: int =
     )
     return (
         texts.select("id")
-        .join(sketches.select("id", "n"), "id", "left")
+        .join(sketches.groupBy("id").agg(F.max("n").alias("n")), "id", "left")
         .join(components, "id", "left")
         .select(
             F.col("id").alias("doc_id"),
