@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keytrail.llm.sizes import broadcast_if_small
+from keytrail.llm.sizes import BROADCAST_ROWS, is_small
 from keytrail.sources.storage import materialize
 
 WINDOW_WORDS = 13
@@ -41,7 +41,20 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
     )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def nearby_words(placed: DataFrame, window_words: int) -> DataFrame:
+    """`placed` with only those words in `found` that a window around the word can hold."""
+    reach = window_words - 1
+    return placed.withColumns(
+        {
+            "found": F.slice("found", F.greatest(F.col("number") + 1 - reach, F.lit(1)), F.least("number", F.lit(reach)) + 1 + reach),
+            "before": F.least("before", F.lit(reach)),
+        }
+    )
+
+
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """(doc_id, n_words, hits, items) for each document.
 
     `docs` has doc_id (distinct) and text, `benchmark` item_id and text. A word of a
@@ -51,17 +64,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     Every word of a document is looked up among the windows' keys. Where it is one, the
     words around it are compared with the whole window. The benchmark's windows are
-    broadcast if their number is small, else both sides are shuffled by key.
+    broadcast if there are at most `broadcast_rows`, else both sides are shuffled by key, and
+    each word takes only its neighbours along.
     """
     windows = materialize(benchmark_windows(benchmark, window_words), "benchmark_windows")
     texts = docs.select("doc_id", "text")
     counted = texts.select("doc_id", F.size(_words(F.col("text"))).cast("long").alias("n_words"))
     at, length = F.col("number") + 2 - F.col("place"), F.size("words")
-    around = _normal(F.slice("found", F.greatest(at, F.lit(1)), length))
-    by_doc = (
+    around = _normal(F.slice("found", F.greatest(F.col("before") + 2 - F.col("place"), F.lit(1)), length))
+    placed = (
         texts.select("doc_id", _words(F.col("text")).alias("found"))
         .select("doc_id", "found", F.posexplode("found").alias("number", "word"))
-        .join(broadcast_if_small(windows), F.lower("word") == F.col("key"))
+        .withColumn("before", F.col("number"))
+    )
+    small = is_small(windows, broadcast_rows)
+    by_doc = (
+        (placed if small else nearby_words(placed, window_words))
+        .join(F.broadcast(windows) if small else windows, F.lower("word") == F.col("key"))
         .where((at >= 1) & (around == F.col("words")))
         .select("doc_id", F.sequence(at, at + length - 1).alias("hits"), "items")
         .groupBy("doc_id")

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def is_small(table: DataFrame, most: int = BROADCAST_ROWS) -> bool:
+    return table.limit(most + 1).count() <= most
+
+
 def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """`table`, marked for broadcast if it has at most `most` rows; else Spark shuffles both sides."""
-    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
+    return F.broadcast(table) if is_small(table, most) else table

@@ -77,6 +77,18 @@ def test_contamination(spark, docs):
     assert report[8].items_sha256 == hashlib.sha256(b"2,6").hexdigest()
 
 
+def test_contamination_by_a_large_benchmark(spark, docs):
+    items = [(k, " ".join(f"word{i}" for i in range(k, k + 14))) for k in (0, 10, 386)] + [(1000, "one two"), (1001, "É été")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    hits = lambda found: {r.doc_id: (r.n_words, r.hits, sorted(r.items)) for r in found.collect()}
+    shuffled = hits(contamination.find_contamination(docs, benchmark, broadcast_rows=0))
+    assert shuffled == hits(contamination.find_contamination(docs, benchmark))
+    assert shuffled[1][2] == [0, 10, 386]
+    placed = docs.where("doc_id = 1").select(F.split("text", " ").alias("found")).select("found", F.posexplode("found").alias("number", "word"))
+    near = contamination.nearby_words(placed.withColumn("before", F.col("number")), 13).collect()
+    assert all(len(r.found) <= 25 and r.found[r.before] == r.word for r in near)
+
+
 @pytest.fixture(scope="module")
 def rank_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
