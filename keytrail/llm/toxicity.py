@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytrail.llm.batches import blocks
@@ -137,6 +138,16 @@ def _threshold(odds: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> floa
     return float((odds[order[best]] + after) / 2)
 
 
+def smallest_hashes(known: DataFrame, classes: list[int], most: int) -> DataFrame:
+    """(doc_id, toxic) of the `most` rows of each class whose ids have the smallest hashes.
+
+    Every task reduces its rows to that number before they meet.
+    """
+    ids = known.select("doc_id", "toxic")
+    first = [ids.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for k in classes]
+    return reduce(DataFrame.union, first, ids.limit(0))
+
+
 def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
     """Learn from `labelled` (doc_id, text, toxic), by at most `texts_per_class` texts of either class.
 
@@ -144,9 +155,8 @@ def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TE
     tells it from the text. Languages with fewer than 30 toxic texts there share one.
     """
     known = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     totals = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
-    chosen = known.select("doc_id", "toxic").withColumn("k", F.row_number().over(order)).where(F.col("k") <= texts_per_class)
+    chosen = smallest_hashes(known, sorted(totals), texts_per_class)
     sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic")
     buckets, toxic, spoken = [], [], []
     for text, label in sample.toLocalIterator():

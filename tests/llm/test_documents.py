@@ -155,6 +155,13 @@ def test_languages_and_toxicity(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[1000] == scores[1001]
 
 
+def test_toxic_texts_to_learn_from_are_reduced_in_every_task(spark):
+    known = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    chosen = toxicity.smallest_hashes(known, [0, 1], 300)
+    order = {k: [r.doc_id for r in known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).collect()] for k in (0, 1)}
+    assert {(r.doc_id, r.toxic) for r in chosen.collect()} == {(doc, k) for k in (0, 1) for doc in order[k][:300]}
+
+
 def test_empty_tables(spark, rank_path):
     none = table(spark, {1: ""}).where("false").withColumn("lang", F.lit("aa")).withColumn("toxic", F.lit(1))
     benchmark = spark.createDataFrame([], "item_id long, text string")
