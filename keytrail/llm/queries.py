@@ -66,7 +66,8 @@ def _held_out() -> Column:
 
 
 def _language_model(docs: DataFrame) -> languages.LanguageModel:
-    return languages.fit(docs, docs.where(~_held_out()).select("doc_id", "text", "lang"))
+    learned = docs.where(~_held_out())
+    return languages.fit(learned, learned.select("doc_id", "text", "lang"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

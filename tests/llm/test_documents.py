@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from keytrail.llm import byte_bpe, contamination, languages, line_duplicates, near_duplicates, passages, toxicity
+from keytrail.llm import byte_bpe, contamination, languages, line_duplicates, near_duplicates, passages, queries, toxicity
 
 SCHEMA = "doc_id long, text string, id long, n string, bits int, lines string"
 LONG = " ".join(f"word{k}" for k in range(400))
@@ -162,6 +162,12 @@ def test_toxic_texts_to_learn_from_are_reduced_in_every_task(spark):
     assert {(r.doc_id, r.toxic) for r in chosen.collect()} == {(doc, k) for k in (0, 1) for doc in order[k][:300]}
 
 
+def test_language_model_ignores_held_out_texts(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.format_string("lorem ipsum %d", "id").alias("text"), F.lit("aa").alias("lang"))
+    other = docs.withColumn("text", F.when(queries._held_out(), "hjkw qzxv").otherwise(F.col("text")))
+    assert (queries._language_model(docs).idf == queries._language_model(other).idf).all()
+
+
 def test_empty_tables(spark, rank_path):
     none = table(spark, {1: ""}).where("false").withColumn("lang", F.lit("aa")).withColumn("toxic", F.lit(1))
     benchmark = spark.createDataFrame([], "item_id long, text string")
