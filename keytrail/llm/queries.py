@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytrail.llm import (
-    byte_bpe, contamination, languages, line_duplicates, near_duplicates, nearest, passages, toxicity, warc,
+    byte_bpe, contamination, languages, line_duplicates, near_duplicates, nearest, passages, toxicity, vector_duplicates, warc,
 )
 from keytrail.sources.storage import scratch
 
@@ -60,6 +60,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with nearly the same direction, and the one of each group to keep."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def _held_out() -> Column:
     """A fixed quarter of all documents, from which no classifier learns."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
