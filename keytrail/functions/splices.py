@@ -120,6 +120,27 @@ class Pieces:
         return [*out, "".join(texts)] if texts else out
 
 
+class CountedText:
+    """A text that keeps count of its words (runs without white space) as it is edited."""
+
+    def __init__(self, text: str):
+        self.text = text
+        self.words = len(text.split())
+
+    def apply(self, edit: Splice | Move) -> None:
+        text, slices = self.text, edit.slices()
+        bounds = [s.indices(len(text))[:2] for s in slices]
+        start, end = bounds[0][1], bounds[-1][0]
+        if isinstance(edit, Move) or start > end:
+            first, *rest = (text[s] for s in slices)
+            self.__init__("".join([first, edit.new, *rest]))
+            return
+        self.text = text[:start] + edit.new + text[end:]
+        # Words change only within the splice and the characters beside it.
+        left = max(start - 1, 0)
+        self.words += len(self.text[left : start + len(edit.new) + 1].split()) - len(text[left : end + 1].split())
+
+
 @dataclass
 class LengthAfter:
     """Length of a text after edits, as a function of its length before.

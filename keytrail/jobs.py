@@ -22,6 +22,7 @@ from keytrail.operators import pauses as PA
 from keytrail.operators import profile as PR
 from keytrail.operators import replay as RP
 from keytrail.operators import sessions as SE
+from keytrail.operators import text_history as TH
 from keytrail.plans import feature_matrix as FM
 from keytrail.plans import log_features as LF
 from keytrail.plans import training as TR
@@ -229,6 +230,16 @@ def essay_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.replay(_keys(spark, tables_dir))
 
 
+def text_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each session's final text was typed, pasted or put in by replacements."""
+    return TH.text_provenance(_keys(spark, tables_dir))
+
+
+def replay_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The replayed text's length and words after every edit, to find logs whose edits don't fit."""
+    return TH.replay_checkpoints(_keys(spark, tables_dir))
+
+
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported essays with blank guard and white-space normalization."""
     return _normalized_essays(spark, tables_dir)

@@ -55,7 +55,7 @@ def _edits(chunk: pa.StructArray) -> list[Splice | Move]:
     return edits
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Splice | Move]]]:
+def replayed_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Splice | Move]]]:
     for batch in batches:
         edits, bounds = batch.column("edits").values, batch.column("edits").offsets.to_pylist()
         for k in range(batch.num_rows):
@@ -63,7 +63,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _length_functions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, edits in _chunks(batches):
+    for row, edits in replayed_chunks(batches):
         # Nothing stands before the first chunk, so its function is needed for length 0 only.
         found = LengthAfter(slope=0 if row.column("node")[0].as_py() == 0 else 1)
         for edit in edits:
@@ -128,7 +128,7 @@ def _listed(session: str, node: int, text: Pieces) -> pa.RecordBatch:
 
 
 def _applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row, edits in _chunks(batches):
+    for row, edits in replayed_chunks(batches):
         text = Pieces([range(row.column("before")[0].as_py())])
         for edit in edits:
             text.apply(edit)
@@ -146,31 +146,64 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _listed(row["id"], row["parent"], text)
 
 
-def replay(events: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """One row per session: `id`, `revealed_text` ('' for a session without edits).
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row, nodes in _children(batches):
+        text = row["before"]
+        for n in nodes:
+            yield pa.RecordBatch.from_pydict({"id": [row["id"]], "node": [n["node"]], "before": [text]})
+            text = "".join(text[p["start"] : p["end"]] if p["text"] is None else p["text"] for p in n["pieces"])
 
-    Repeated rows count once. An edit without a text or a cursor position changes nothing.
-    """
-    columns = ["id", "event_id", "activity", "text_change", "cursor_position"]
+
+def texts_before(pieces: DataFrame, last: int) -> DataFrame:
+    """(id, node, before): the text in front of each node, numbered up to `last`."""
+    grouped = _by_parent(pieces)
+    if last < FAN_IN:
+        known = grouped.withColumn("before", F.lit(""))
+    else:
+        grouped = materialize(grouped, "pieces")
+        before = texts_before(grouped.mapInArrow(_joined, _PIECES), last // FAN_IN)
+        known = grouped.join(before.withColumnRenamed("node", "parent"), ["id", "parent"])
+    return known.mapInArrow(_texts, "id string, node long, before string")
+
+
+def edit_chunks(events: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """(id, node, edits): the column `edit` of a session's events in chunks, each edit once and in order."""
     # Edits are few bytes but much work, so they aren't merged into fewer tasks than configured.
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = materialize(
-        with_edits(events.select(*columns))
-        .withColumn("node", F.expr(f"event_id div {int(chunk_size)}"))
+    return materialize(
+        events.withColumn("node", F.expr(f"event_id div {int(chunk_size)}"))
         .repartition(parts, "id", "node")
         .groupBy("id", "node")
         .agg(F.sort_array(F.collect_set("edit")).alias("edits")),
         "edits",
     )
+
+
+def chunk_pieces(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """What each chunk makes of the text in front of it, as a list of pieces, and the number of the last chunk."""
     last = chunks.agg(F.max("node")).first()[0] or 0
     lengths = _lengths_before(chunks.mapInArrow(_length_functions, _FUNCTION), last)
-    pieces = chunks.join(lengths, ["id", "node"]).select("id", "node", "before", "edits").mapInArrow(_applied, _PIECES)
+    return chunks.join(lengths, ["id", "node"]).select("id", "node", "before", "edits").mapInArrow(_applied, _PIECES), last
+
+
+def final_texts(chunks: DataFrame) -> DataFrame:
+    """(id, revealed_text) after all chunks of a session."""
+    pieces, last = chunk_pieces(chunks)
     while last:
         pieces = _by_parent(pieces).mapInArrow(_joined, _PIECES)
         last //= FAN_IN
     return pieces.select("id", F.array_join("pieces.text", "").alias("revealed_text"))
 
 
+def replay(events: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """One row per session: `id`, `revealed_text` ('' for a session without edits).
+
+    Repeated rows count once. An edit without a text or a cursor position changes nothing.
+    """
+    columns = ["id", "event_id", "activity", "text_change", "cursor_position"]
+    return final_texts(edit_chunks(with_edits(events.select(*columns)), chunk_size))
+
+
 def product_to_keys(events: DataFrame) -> DataFrame:
     """Replayed text length per keypress; NULL for a session without keypresses."""
     keys = deduplicate(events.where(is_keypress()).select("id", "event_id")).groupBy("id").agg(F.count("*").alias("keypresses"))

@@ -21,7 +21,7 @@ def typed_word_runs(events: DataFrame) -> DataFrame:
     """
     lit = literal_changes(events)
     tc = F.col("text_change")
-    all_q = tc.rlike(r"^q+\z")
+    all_q = tc.rlike(r"^q*\z")  # an empty change ends no run
     lead = F.char_length(F.regexp_extract(tc, "^q*", 0))
     trail = F.char_length(F.regexp_extract(tc, r"q*\z", 0))
     runs = F.transform(F.regexp_extract_all(tc, F.lit("q+"), F.lit(0)), lambda r: F.char_length(r))
