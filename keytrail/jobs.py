@@ -24,6 +24,7 @@ from keytrail.operators import replay as RP
 from keytrail.operators import sessions as SE
 from keytrail.operators import text_history as TH
 from keytrail.plans import feature_matrix as FM
+from keytrail.plans import feature_reports as FR
 from keytrail.plans import log_features as LF
 from keytrail.plans import training as TR
 from keytrail.operators import timeline as TL
@@ -367,6 +368,16 @@ def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FM.feature_matrix_long(_feature_table(spark, tables_dir))
 
 
+def feature_score_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear and rank correlation of each feature with the essay score."""
+    return FR.feature_score_correlation(_feature_table(spark, tables_dir))
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of unscored sessions has moved from that of scored ones."""
+    return FR.feature_drift(_feature_table(spark, tables_dir))
+
+
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input columns of the feature table, in matrix order."""
     wide = FM.feature_matrix_wide(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
@@ -444,8 +455,9 @@ def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "quick") -> D
         "model string, fold int, train_rows bigint, valid_rows bigint, valid_rmse double")
 
 
-def _cross_validation(spark: SparkSession, tables_dir: str, presets: dict | None = None) -> "TR.CrossValidation":
-    wide = _labelled_features(spark, tables_dir)
+def _cross_validation(spark: SparkSession, tables_dir: str, presets: dict | None = None,
+                      wide: DataFrame | None = None) -> "TR.CrossValidation":
+    wide = wide or _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
     cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), stratified_folds(spark, tables_dir))
     log.info("cross-validation report %s", cv.report)
@@ -457,17 +469,20 @@ def oof_predictions(spark: SparkSession, tables_dir: str, presets: dict | None =
     return TR.stacked_predictions(_cross_validation(spark, tables_dir, presets).results)
 
 
-def train_bundle(spark: SparkSession, tables_dir: str, presets: dict | None = None):
-    """Cross-validate the three presets and save their fold models; returns (result, bundle path)."""
-    cv = _cross_validation(spark, tables_dir, presets)
+def train_bundle(spark: SparkSession, tables_dir: str, presets: dict | None = None, wide: DataFrame | None = None):
+    """Cross-validate the three presets and save their fold models; returns (result, bundle path).
+
+    `wide` is the feature table, if it has been built already.
+    """
+    cv = _cross_validation(spark, tables_dir, presets, wide)
     path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
     log.info("model bundle saved to %s", path)
     return cv, path
 
 
-def quick_bundle(spark: SparkSession, tables_dir: str) -> str:
+def quick_bundle(spark: SparkSession, tables_dir: str, wide: DataFrame | None = None) -> str:
     """Path of a bundle whose three models have the settings of the `quick` preset."""
-    return train_bundle(spark, tables_dir, _quick_presets(spark, tables_dir))[1]
+    return train_bundle(spark, tables_dir, _quick_presets(spark, tables_dir), wide)[1]
 
 
 def cv_blend_training(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,10 +504,10 @@ def text_only_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fold models saved and reloaded predict exactly what they predicted before."""
-    cv = _cross_validation(spark, tables_dir, _quick_presets(spark, tables_dir))
+    wide = _labelled_features(spark, tables_dir)
+    cv = _cross_validation(spark, tables_dir, _quick_presets(spark, tables_dir), wide)
     path = TR.save_bundle(cv, workspace(spark, "roundtrip_bundle"))
     bundle = TR.load_bundle(spark, path)
-    wide = _labelled_features(spark, tables_dir)
     table = TR.fill_missing(wide.select("id", *bundle.features), bundle.features)
     parts = []
     for m in V.MODELS:
@@ -512,13 +527,23 @@ def score_new_sessions(spark: SparkSession, tables_dir: str, bundle_path: str |
 
     Without a bundle, one with the settings of the `quick` preset is trained first.
     """
-    bundle = TR.load_bundle(spark, bundle_path or quick_bundle(spark, tables_dir))
     wide = _labelled_features(spark, tables_dir)
+    bundle = TR.load_bundle(spark, bundle_path or quick_bundle(spark, tables_dir, wide))
     path = workspace(spark, "predictions")
     TR.score(bundle, wide.where(F.col("score").isNull())).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str, bundle_path: str | None = None, seed: int = 7) -> DataFrame:
+    """What a bundle's predictions lose without each feature.
+
+    Without a bundle, one with the settings of the `quick` preset is trained first.
+    """
+    wide = _labelled_features(spark, tables_dir)
+    bundle = TR.load_bundle(spark, bundle_path or quick_bundle(spark, tables_dir, wide))
+    return FR.feature_importance(wide, stratified_folds(spark, tables_dir), bundle, seed)
+
+
 def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7) -> DataFrame:
     """Random search around each preset, scored by pooled out-of-fold RMSE."""
     wide = _labelled_features(spark, tables_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keytrail import jobs, schemas
 from keytrail.functions.text import normalize
 from keytrail.operators import replay
+from keytrail.operators.sessions import typed_word_stats
 
 from .bruteforce import replay_all
 
@@ -125,3 +126,11 @@ def test_delivery_order_spans_files_in_path_order(spark, data_root, workdir):
             ooo += e < running
             running = max(running, e)
         assert got[i] == ooo, i
+
+
+def test_an_empty_change_ends_no_typed_word(spark):
+    # Made-up events: the second one changes nothing.
+    rows = [("s", k, 0, 0, 0, "Input", "q", "q", change, 0, 1) for k, change in enumerate(["q", "", "q", " ", "q"], 1)]
+    rows.append(("t", 1, 0, 0, 0, "Input", "q", "q", "", 0, 1))
+    found = {r.id: (r.input_word_count, r.input_word_length_max) for r in typed_word_stats(spark.createDataFrame(rows, schemas.KEYSTROKES)).collect()}
+    assert found == {"s": (2, 2), "t": (0, 0)}
