@@ -86,8 +86,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic each document is, learned from the labels of three quarters of them."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    labelled = docs.select("doc_id", "text").where(~_held_out()).join(labels, "doc_id")
-    found = toxicity.score(docs, toxicity.fit(labelled, _language_model(docs)))
+    found = toxicity.score(docs, toxicity.fit(docs.where(~_held_out()), labels, _language_model(docs)))
     return found.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     )

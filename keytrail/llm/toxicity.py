@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keytrail.llm.batches import blocks
 from keytrail.llm.languages import LanguageModel
 from keytrail.llm.words import NOT_ALPHANUMERIC, Words, words
+from keytrail.sources.storage import materialize
 
 BUCKETS = 1 << 16
 SIZE = 12
@@ -148,16 +149,19 @@ def smallest_hashes(known: DataFrame, classes: list[int], most: int) -> DataFram
     return reduce(DataFrame.union, first, ids.limit(0))
 
 
-def fit(labelled: DataFrame, languages: LanguageModel, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Learn from `labelled` (doc_id, text, toxic), by at most `texts_per_class` texts of either class.
+def fit(docs: DataFrame, labels: DataFrame, languages: LanguageModel, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+    """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic), by at most `texts_per_class` texts of either class.
+
+    The texts are chosen by ids and labels alone, so that only the chosen ones are read further.
 
     A random quarter is kept apart to set a threshold for each language, as `languages`
     tells it from the text. Languages with fewer than 30 toxic texts there share one.
     """
-    known = labelled.where(F.col("toxic").isNotNull() & F.col("text").isNotNull())
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    known = materialize(labels.where(F.col("toxic").isNotNull()).join(texts.select("doc_id"), "doc_id").select("doc_id", "toxic"), "labels")
     totals = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = smallest_hashes(known, sorted(totals), texts_per_class)
-    sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic")
+    sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic")
     buckets, toxic, spoken = [], [], []
     for text, label in sample.toLocalIterator():
         found = features(words([text], NOT_ALPHANUMERIC))
