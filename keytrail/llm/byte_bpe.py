@@ -129,9 +129,24 @@ def decode(tokens: DataFrame, rank_path: str, pattern: str = PATTERN) -> DataFra
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
+def round_trip(docs: DataFrame, rank_path: str, pattern: str = PATTERN) -> DataFrame:
+    """(doc_id, ids, decoded): `encode` and `decode` in one step, for half the Python workers."""
+    ranks = _shared(docs, rank_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(ranks.value, pattern)
+        for block in blocks(batches, "text"):
+            ids = [tokenizer.encode(t or "").astype("<u4") for t in block.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(map(tokenizer.decode, ids), pa.binary())],
+                names=["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+
+
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Encode and decode every text: (doc_id, n_tokens, ids_sha256, decoded_sha256)."""
-    return decode(encode(docs, rank_path), rank_path).select(
+    return round_trip(docs, rank_path).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
