@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +19,10 @@ ORDERS = (1, 2, 3)
 #: The classifier learns from at most so many texts of each language.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def has_letters(text: str | None) -> bool:
-    return bool(text and _LETTER.search(text))
+    return any(map(str.isalpha, text or ""))
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -111,6 +110,20 @@ def follow_the_regularised_leader(
     return weights(z, n)
 
 
+def smallest_hashes(known: DataFrame, most: int) -> DataFrame:
+    """(doc_id, lang) of the `most` rows of each language whose ids have the smallest hashes.
+
+    Hashes are evenly spread, so those below a limit are counted on to hold the smallest
+    ones; only they are ranked, about twice `most` for each language.
+    """
+    ids, place = known.select("doc_id", "lang"), F.xxhash64("doc_id")
+    share = (2.0 * most + 100) / F.count("*")
+    limits = ids.groupBy("lang").agg(share.alias("share"))
+    few = ids.join(limits, "lang").where(place / F.lit(2.0**64) + 0.5 <= F.col("share"))
+    in_order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    return few.withColumn("k", F.row_number().over(in_order)).where(F.col("k") <= most).select("doc_id", "lang")
+
+
 def fit(docs: DataFrame, labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn languages from `labelled` (doc_id, text, lang); n-gram frequencies come from all of `docs`.
 
@@ -118,16 +131,15 @@ def fit(docs: DataFrame, labelled: DataFrame, texts_per_language: int = TEXTS_PE
     their ids. A random fifth of them is kept apart to set the temperature, by which
     probabilities become as large as the share of right predictions.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    chosen = known.select("doc_id", "lang").withColumn("k", F.row_number().over(order)).where(F.col("k") <= texts_per_language)
+    chosen = smallest_hashes(known, texts_per_language)
     sample = known.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "lang")
 
     total, frequencies = docs.count(), document_frequencies(docs)
     idf = np.log((1 + total) / (1 + frequencies)) + 1
     rows, names = [], []
     for text, lang in sample.toLocalIterator():
-        if _LETTER.search(text):
+        if has_letters(text):
             rows.append(_tf_idf(ngram_counts(text), idf))
             names.append(lang)
     languages = sorted(set(names))
@@ -167,14 +179,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of `docs` whose text has a language; if the model has learned none, all whose text has letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    """The rows of `docs` whose text has a language, with a null `lang` filled in.
 
-    def known(text: str | None) -> bool:
-        return shared.value.predict(text)[0] != UNKNOWN if shared.value.languages else has_letters(text)
+    If the model has learned no language, all rows stay whose text has letters.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            yield block.filter(pa.array([known(text) for text in block.column("text").to_pylist()], pa.bool_()))
+            texts = block.column("text").to_pylist()
+            found = pa.array([shared.value.predict(text)[0] for text in texts], pa.string())
+            known = pc.not_equal(found, UNKNOWN)
+            if not shared.value.languages:
+                found, known = pa.nulls(len(texts), pa.string()), pa.array(map(has_letters, texts), pa.bool_())
+            lang = block.schema.get_field_index("lang")
+            filled = pc.coalesce(block.column("lang").cast(pa.string()), found)
+            yield block.set_column(lang, "lang", filled).filter(known)
 
     return docs.mapInArrow(choose, docs.schema)

@@ -22,6 +22,15 @@ def test_documents_without_letters_have_no_language(spark):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {*range(20), 22}
 
 
+def test_missing_languages_are_filled_in_by_the_model(spark):
+    kinds = {"aa": "lorem ipsum dolor", "bb": "hjkw qzxv wrtk"}
+    right = {k: ("aa", "bb")[k % 3 == 0] for k in range(120)}
+    docs = documents(spark, [(k, f"{kinds[lang]} {k}", None if k % 5 == 0 else lang) for k, lang in right.items()])
+    found = corpus_pipeline.known_language(spark, docs, "")
+    assert found.columns == docs.columns
+    assert {r.doc_id: r.lang for r in found.collect()} == right
+
+
 @pytest.fixture()
 def odd_ids(spark):
     """Documents 1 and 2, of which 2 stands in three rows, and two different ones without an id."""

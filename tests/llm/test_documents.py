@@ -143,12 +143,12 @@ def test_languages_and_toxicity(spark):
     kinds = {"aa": "lorem ipsum dolor", "bb": "hjkw qzxv wrtk"}
     rows = [(k, f"{kinds[lang]} {k}" + (" scumword" if k % 4 < 2 else ""), lang, int(k % 4 < 2)) for k in range(400) for lang in [("aa", "bb")[k % 2]]]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
-    odd = spark.createDataFrame([(1000, None), (1001, ""), (1002, "12 !?")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1000, None), (1001, ""), (1002, "12 !? ½²Ⅷ")], "doc_id long, text string")
     model = languages.fit(labelled, labelled)
     found = {r.doc_id: r.lang_pred for r in languages.identify(labelled.select("doc_id", "text").union(odd), model).collect()}
     assert all(found[k] == lang for k, _, lang, _ in rows)
     assert {found[k] for k in (1000, 1001, 1002)} == {"und"}
-    scores = toxicity.score(labelled.select("doc_id", "text").union(odd), toxicity.fit(labelled, model)).collect()
+    scores = toxicity.score(labelled.select("doc_id", "text").union(odd), toxicity.fit(labelled, labelled, model)).collect()
     scores = {r.doc_id: r.score for r in scores}
     right = sum((scores[k] >= toxicity.THRESHOLD) == bool(toxic) for k, _, _, toxic in rows)
     assert right >= 0.97 * len(rows)
@@ -162,6 +162,13 @@ def test_toxic_texts_to_learn_from_are_reduced_in_every_task(spark):
     assert {(r.doc_id, r.toxic) for r in chosen.collect()} == {(doc, k) for k in (0, 1) for doc in order[k][:300]}
 
 
+def test_texts_to_learn_languages_from_have_the_smallest_hashes(spark):
+    known = spark.range(9000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 30 == 0, "rare").otherwise("common").alias("lang"))
+    chosen = {(r.doc_id, r.lang) for r in languages.smallest_hashes(known, 400).collect()}
+    order = {k: [r.doc_id for r in known.where(F.col("lang") == k).orderBy(F.xxhash64("doc_id")).collect()] for k in ("rare", "common")}
+    assert chosen == {(doc, k) for k in order for doc in order[k][:400]}
+
+
 def test_language_model_ignores_held_out_texts(spark):
     docs = spark.range(200).select(F.col("id").alias("doc_id"), F.format_string("lorem ipsum %d", "id").alias("text"), F.lit("aa").alias("lang"))
     other = docs.withColumn("text", F.when(queries._held_out(), "hjkw qzxv").otherwise(F.col("text")))
@@ -178,4 +185,4 @@ def test_empty_tables(spark, rank_path):
     assert passages.repeated_passages(none).isEmpty()
     model = languages.fit(none, none)
     assert languages.identify(none, model).isEmpty()
-    assert toxicity.score(none, toxicity.fit(none, model)).isEmpty()
+    assert toxicity.score(none, toxicity.fit(none, none, model)).isEmpty()
