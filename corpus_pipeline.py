@@ -42,8 +42,9 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without letters.
+    """Drop documents in which no language can be told, and name that of documents without one.
 
+    Null texts and those without letters have no language.
     The others stay even if no document names its language, so that none can be learned.
     Later stages get one row for each doc_id.
     """
@@ -70,9 +71,7 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text as little-endian 32-bit integers, and whether they decode to it."""
-    path = rank_file()
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, path), path)
-    return decoded.select(
+    return byte_bpe.round_trip(docs, rank_file()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         "ids",
