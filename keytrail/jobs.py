@@ -456,10 +456,10 @@ def preset_fit(spark: SparkSession, tables_dir: str, preset: str = "quick") -> D
 
 
 def _cross_validation(spark: SparkSession, tables_dir: str, presets: dict | None = None,
-                      wide: DataFrame | None = None) -> "TR.CrossValidation":
+                      wide: DataFrame | None = None, folder: str | None = None) -> "TR.CrossValidation":
     wide = wide or _labelled_features(spark, tables_dir)
     feats = FM.model_input_columns(wide)
-    cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), stratified_folds(spark, tables_dir))
+    cv = TR.cross_validate(wide, feats, presets or _presets(spark, tables_dir), stratified_folds(spark, tables_dir), folder=folder)
     log.info("cross-validation report %s", cv.report)
     return cv
 
@@ -469,12 +469,13 @@ def oof_predictions(spark: SparkSession, tables_dir: str, presets: dict | None =
     return TR.stacked_predictions(_cross_validation(spark, tables_dir, presets).results)
 
 
-def train_bundle(spark: SparkSession, tables_dir: str, presets: dict | None = None, wide: DataFrame | None = None):
+def train_bundle(spark: SparkSession, tables_dir: str, presets: dict | None = None, wide: DataFrame | None = None,
+                 folder: str | None = None):
     """Cross-validate the three presets and save their fold models; returns (result, bundle path).
 
-    `wide` is the feature table, if it has been built already.
+    `wide` is the feature table, if it has been built already. With a `folder`, a stopped run goes on where it was.
     """
-    cv = _cross_validation(spark, tables_dir, presets, wide)
+    cv = _cross_validation(spark, tables_dir, presets, wide, folder)
     path = TR.save_bundle(cv, workspace(spark, "model_bundle"))
     log.info("model bundle saved to %s", path)
     return cv, path
@@ -485,9 +486,12 @@ def quick_bundle(spark: SparkSession, tables_dir: str, wide: DataFrame | None =
     return train_bundle(spark, tables_dir, _quick_presets(spark, tables_dir), wide)[1]
 
 
-def cv_blend_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table."""
-    cv, _ = train_bundle(spark, tables_dir)
+def cv_blend_training(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Ten-fold training of the three presets, blend and saved bundle; returns the OOF table.
+
+    The presets take many hours. With a `folder`, each finished fold is saved there and not fitted again.
+    """
+    cv, _ = train_bundle(spark, tables_dir, folder=folder)
     return cv.oof.select("id", "score", "fold", "lgbm_preds", "xgboost_preds", "catboost_preds",
                          "ensemble_optimized_preds")
 
@@ -544,11 +548,12 @@ def feature_importance(spark: SparkSession, tables_dir: str, bundle_path: str |
     return FR.feature_importance(wide, stratified_folds(spark, tables_dir), bundle, seed)
 
 
-def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7) -> DataFrame:
-    """Random search around each preset, scored by pooled out-of-fold RMSE."""
+def hyperparameter_search(spark: SparkSession, tables_dir: str, trials: int = 2, seed: int = 7,
+                          folder: str | None = None) -> DataFrame:
+    """Random search around each preset, scored by pooled out-of-fold RMSE; resumed from `folder` if given."""
     wide = _labelled_features(spark, tables_dir)
     rows = TR.search(wide, FM.model_input_columns(wide), _presets(spark, tables_dir), trials, seed,
-                     stratified_folds(spark, tables_dir))
+                     stratified_folds(spark, tables_dir), folder=folder)
     return spark.createDataFrame(
         [(r["model"], r["trial"], r["max_iter"], r["step_size"], r["max_depth"], r["min_instances_per_node"],
           r["subsampling_rate"], r["feature_subset"], r["cv_rmse"], r["best"]) for r in rows],

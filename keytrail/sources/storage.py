@@ -29,11 +29,29 @@ def workspace(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "keytrail", job, uuid.uuid4().hex)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def finish(spark: SparkSession, folder: str) -> None:
+    """Mark what was written to `folder` as whole."""
+    hadoop_path, file_system = _hadoop_path(spark, f"{folder}/_FINISHED")
+    file_system.create(hadoop_path).close()
+
+
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """A subfolder of `folder` that is marked as whole, if there is one."""
+    hadoop_path, file_system = _hadoop_path(spark, f"{folder}/*/_FINISHED")
+    found = file_system.globStatus(hadoop_path) or []
+    return found[0].getPath().getParent().toString() if len(found) else None
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, deleted when the application ends."""
     path = workspace(spark, name)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, file_system = _hadoop_path(spark, path)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
     return path
