@@ -57,14 +57,14 @@ def _doc_of(name: str) -> Column:
 
 
 def _in_several_documents(found: DataFrame, name: str) -> DataFrame:
-    """The rows of `found` (id, run) whose run other documents hold too, with the first id that has it."""
+    """(id, run, first): the rows of `found` whose run other documents hold too, with the first id that has it."""
     shared = (
         found.groupBy("run")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where(_doc_of("first") != _doc_of("last"))
         .select("run", "first")
     )
-    return found.join(broadcast_if_small(materialize(shared, name)), "run").select("id", "first")
+    return found.join(broadcast_if_small(materialize(shared, name)), "run").select("id", "run", "first")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -78,13 +78,15 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
     words or more that was copied unchanged is found to its first and last word.
 
     Returns a row for each such passage: doc_id, first_word (from 0), n_words, first_doc_id
-    (the first document that holds its first run) and kept (whether all its runs are the
-    first of their kind, so that it stays when repeats are removed). Documents without
+    (the first document that holds its first run) and kept (whether all its compared runs are
+    the first of their kind, so that it stays when repeats are removed). Documents without
     repeated passages, and null or empty texts, give no row. Ids must lie within 39 bits,
     and texts may have 16 million words.
 
     1. A sample of all runs, chosen by their words, shows where documents share passages.
-    2. Only near these places every run is compared, which gives the passages' borders.
+    2. Where such a sample is the first or last of a passage, every run near it is compared,
+       in all documents that hold the sample. This gives the passages' borders. Between
+       samples nothing more needs comparing, so long copies cost no more than their samples.
     """
     texts = docs.select("doc_id", "text")
 
@@ -113,11 +115,19 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
             yield rows(block, found, hashes, near & whole)
 
     samples = materialize(texts.mapInArrow(sample, _RUNS), "sampled_runs")
+    shared = materialize(_in_several_documents(samples, "shared_samples"), "samples_in_passages")
+    neighbours = Window.partitionBy(_doc_of("id")).orderBy("id")
+    joined = (F.col("id") - F.lag("id").over(neighbours) < 2 * RUN_WORDS) & (F.lead("id").over(neighbours) - F.col("id") < 2 * RUN_WORDS)
+    outer = shared.withColumn("inner", F.coalesce(joined, F.lit(False))).where("not inner").select("run").distinct()
     word = F.col("id").bitwiseAND(F.lit((1 << _WORD_BITS) - 1))
-    places = _in_several_documents(samples, "shared_samples").groupBy(_doc_of("id").alias("doc_id")).agg(F.collect_list(word).alias("places"))
-    every = materialize(texts.join(places, "doc_id").mapInArrow(nearby, _RUNS), "runs_nearby")
+    places = (
+        shared.join(broadcast_if_small(materialize(outer, "outer_samples")), "run")
+        .groupBy(_doc_of("id").alias("doc_id"))
+        .agg(F.collect_list(word).alias("places"))
+    )
+    near = materialize(texts.join(places, "doc_id").mapInArrow(nearby, _RUNS), "runs_nearby")
 
-    repeated = _in_several_documents(every, "shared_runs").select("id", "first", _doc_of("id").alias("doc_id"), word.alias("start"))
+    repeated = shared.union(_in_several_documents(near, "shared_runs")).select("id", "first", _doc_of("id").alias("doc_id"), word.alias("start"))
     in_order = Window.partitionBy("doc_id").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) >= 2 * RUN_WORDS, F.lit(True))
     return (
@@ -127,7 +137,7 @@ def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> Data
         .agg(
             F.min("start").alias("first_word"),
             (F.max("start") - F.min("start") + RUN_WORDS).alias("n_words"),
-            _doc_of(F.min_by("first", "start")).alias("first_doc_id"),
+            _doc_of(F.min(F.struct("start", "first"))["first"]).alias("first_doc_id"),
             F.every(F.col("first") == F.col("id")).alias("kept"),
         )
         .where(F.col("n_words") >= least_words)
