@@ -29,6 +29,7 @@ from keytrail.plans import log_features as LF
 from keytrail.plans import training as TR
 from keytrail.operators import timeline as TL
 from keytrail.operators import validation as V
+from keytrail.operators import writing as WR
 from keytrail.sources import ingest as IN
 from keytrail.sources import tables
 from keytrail.sources.storage import workspace
@@ -241,6 +242,16 @@ def replay_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TH.replay_checkpoints(_keys(spark, tables_dir))
 
 
+def sentence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sentence of a session's final text was begun and last added to."""
+    return WR.sentence_history(_keys(spark, tables_dir))
+
+
+def writing_curves_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long the texts of each score are at every tenth of their sessions."""
+    return WR.writing_curves(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
+
+
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported essays with blank guard and white-space normalization."""
     return _normalized_essays(spark, tables_dir)

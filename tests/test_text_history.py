@@ -9,7 +9,7 @@ from .bruteforce import MOVE, distinct_events
 
 
 def replayed(folder: str):
-    """For each session: a checkpoint per event, the origins of the final characters, and the characters put in."""
+    """For each session: a checkpoint per event, the final characters with their origins, and the characters put in."""
     for name, events in distinct_events(folder).groupby("id", sort=False):
         text, rows, put_in = [], [], 0
         for e in events.itertuples():
@@ -33,11 +33,11 @@ def replayed(folder: str):
                 start = p - len(new)
                 beyond = start < 0 or start + len(old) > length
                 put_in += len(new)
-                text = text[:start] + [(c, e.activity) for c in new] + text[start + len(old) :]
-            plain = "".join(c for c, _ in text)
+                text = text[:start] + [(c, e.activity, e.event_id) for c in new] + text[start + len(old) :]
+            plain = "".join(c for c, *_ in text)
             rows.append((name, e.event_id, len(text), len(plain.split()), p, e.word_count, p > len(text), beyond))
         misfits = sum(r[6] or r[7] for r in rows)
-        yield name, [(*r, misfits) for r in rows], [origin for _, origin in text], put_in
+        yield name, [(*r, misfits) for r in rows], text, put_in
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,8 @@ def test_checkpoints(spark, data_root, odd, chunk_size):
 def test_provenance(spark, data_root, odd, chunk_size):
     events = spark.read.schema(schemas.KEYSTROKES).parquet(f"{data_root}/odd/keystrokes.parquet")
     expected = []
-    for name, _, origins, put_in in odd:
+    for name, _, text, put_in in odd:
+        origins = [origin for _, origin, _ in text]
         known = [origins.count(activity) for activity in ("Input", "Paste", "Replace")]
         expected.append((name, len(origins), *known, len(origins) - sum(known), put_in))
     assert sorted(tuple(r) for r in text_provenance(events, chunk_size).collect()) == sorted(expected)
