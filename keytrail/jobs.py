@@ -23,6 +23,7 @@ from keytrail.operators import profile as PR
 from keytrail.operators import replay as RP
 from keytrail.operators import sessions as SE
 from keytrail.operators import text_history as TH
+from keytrail.plans import comparable as CO
 from keytrail.plans import feature_matrix as FM
 from keytrail.plans import feature_reports as FR
 from keytrail.plans import log_features as LF
@@ -389,6 +390,11 @@ def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.feature_drift(_feature_table(spark, tables_dir))
 
 
+def comparable_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five scored sessions most like each unscored one, to check predicted scores against."""
+    return CO.comparable_sessions(_feature_table(spark, tables_dir))
+
+
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input columns of the feature table, in matrix order."""
     wide = FM.feature_matrix_wide(_keys(spark, tables_dir), tables.scores(spark, tables_dir))
