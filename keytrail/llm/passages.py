@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by the hashes of short runs of words."""
+"""Passages that repeat across documents: MinHash over paragraphs with borders chosen by content."""
 
 from __future__ import annotations
 
@@ -6,140 +6,185 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytrail.llm.batches import blocks
+from keytrail.llm.minhash import SKETCH, Bands, similar_components, sketched
 from keytrail.llm.sizes import broadcast_if_small
-from keytrail.llm.words import Words, shingles, words
+from keytrail.llm.words import Words, mix, shingles, words
 from keytrail.sources.storage import materialize
 
-#: Words are compared in runs of this length. Of as many neighbouring runs one at least is sampled.
-RUN_WORDS = 8
-PASSAGE_WORDS = 20
-#: An id is a document's id and the number of a run's first word.
-_WORD_BITS = 24
-_RUNS = "id long, run long"
-
-
-def runs(found: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for the run of words that starts at each word, and which runs lie inside one text."""
-    n = len(found.hashes)
-    whole = np.repeat(found.first[1:], np.diff(found.first)) - np.arange(n) >= RUN_WORDS
-    hashes = np.zeros(n, dtype=np.uint64)
-    if whole.any():
-        every = shingles(found.hashes, RUN_WORDS)
-        hashes[: len(every)] = every
-    return hashes, whole
-
-
-def sampled(hashes: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """Which runs have the smallest hash of any RUN_WORDS neighbouring ones that hold them.
-
-    The choice depends on the words nearby only, so two texts that share 2 * RUN_WORDS - 1
-    words in a row have a sampled run in common, wherever these words stand. No such
-    neighbours span two texts, as the last RUN_WORDS - 1 words of a text start no run.
+#: A pair at a similarity of exactly 0.75 meets with a probability of 0.94, equal paragraphs always do.
+BANDS = Bands(similarity=0.75, rows=1, bands=2)
+SHINGLE_WORDS = 5
+#: Of as many neighbouring places in a text one at least is a border.
+BORDER_WORDS = 18
+#: A border is chosen by the words that follow it, so many.
+MARK_WORDS = 3
+#: Most copied words that can be left out after the last whole paragraph; before the first it is BORDER_WORDS - 1.
+EDGE_WORDS = BORDER_WORDS + MARK_WORDS + SHINGLE_WORDS - 2
+#: Shorter runs are mostly stock sentences. Whole paragraphs cover about 30 of 51 copied words.
+PASSAGE_WORDS = 15
+
+
+def paragraphs(found: Words) -> tuple[np.ndarray, np.ndarray]:
+    """First words and ends of the paragraphs of all texts, counted over the whole batch.
+
+    A border stands where the hash of the next words is the smallest of BORDER_WORDS
+    neighbours, so it depends on the words nearby only: a passage has the same borders in
+    every text. A paragraph runs from a border to the next that is SHINGLE_WORDS away.
+    In a run of one repeated word only the first place can be a border.
     """
-    beside = np.full(RUN_WORDS - 1, np.iinfo(np.uint64).max)
-    ranks = np.concatenate((beside, np.where(whole, hashes, beside[0]), beside))
-    least = np.lib.stride_tricks.sliding_window_view(ranks, RUN_WORDS)
-    smallest = least[:, 0].copy()
-    for k in range(1, RUN_WORDS):
-        np.minimum(smallest, least[:, k], out=smallest)
-    chosen = np.zeros(len(hashes), dtype=bool)
-    for k in range(RUN_WORDS):
-        chosen |= smallest[k : k + len(hashes)] == hashes
-    return chosen & whole
-
-
-def _doc_of(name: str) -> Column:
-    return F.shiftright(name, _WORD_BITS)
-
-
-def _in_several_documents(found: DataFrame, name: str) -> DataFrame:
-    """(id, run, first): the rows of `found` whose run other documents hold too, with the first id that has it."""
-    shared = (
-        found.groupBy("run")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where(_doc_of("first") != _doc_of("last"))
-        .select("run", "first")
-    )
-    return found.join(broadcast_if_small(materialize(shared, name)), "run").select("id", "run", "first")
-
-
-def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+    n = len(found.hashes)
+    if not n:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    text_ends = np.repeat(found.first[1:], np.diff(found.first))
+    left = text_ends - np.arange(n)
+    marks = np.full(n, np.iinfo(np.uint64).max)
+    runs = shingles(found.hashes, MARK_WORDS)
+    marks[: len(runs)] = runs
+    marks[left < MARK_WORDS] = np.iinfo(np.uint64).max
+    border = np.zeros(n, dtype=bool)
+    if n >= BORDER_WORDS:
+        windows = n - BORDER_WORDS + 1
+        least = marks[:windows].copy()
+        for k in range(1, BORDER_WORDS):
+            np.minimum(least, marks[k : k + windows], out=least)
+        inside = left[:windows] >= BORDER_WORDS
+        for k in range(BORDER_WORDS):
+            border[k : k + windows] |= inside & (least == marks[k : k + windows])
+        border[1:] &= marks[1:] != marks[:-1]
+    border[found.first[:-1][np.diff(found.first) > 0]] = True
+    starts = np.flatnonzero(border)
+    following = np.append(starts, n)[np.searchsorted(starts, starts + SHINGLE_WORDS)]
+    ends = np.minimum(following, text_ends[starts])
+    long = ends - starts >= SHINGLE_WORDS
+    return starts[long], ends[long]
+
+
+def paragraph_shingles(found: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the given paragraphs, end to end, and how many each has."""
+    sizes = ends - starts - SHINGLE_WORDS + 1
+    at = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return (shingles(found.hashes, SHINGLE_WORDS)[at] if len(at) else found.hashes[:0]), sizes
+
+
+def _buckets(flat: np.ndarray, sizes: np.ndarray, bands: Bands) -> np.ndarray:
+    if not len(sizes):
+        return np.zeros((0, bands.bands), dtype=np.int64)
+    return bands.buckets(bands.sketch(flat, np.cumsum(sizes) - sizes))
+
+
+def _distinct(flat: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each paragraph's shingles without repeats."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((flat, owner))
+    flat, owner = flat[order], owner[order]
+    new = np.ones(len(flat), dtype=bool)
+    new[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
+    return flat[new], np.bincount(owner[new], minlength=len(sizes))
+
+
+def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of documents that other documents hold too, exactly or with small changes.
 
-    `docs` has doc_id (distinct) and text. Words are runs of characters other than ASCII
-    white space, with A-Z lower-cased; lines and punctuation part nothing, because copied
-    passages often stand inside another paragraph. A passage consists of runs of RUN_WORDS
-    words that stand in other documents as well, with fewer than RUN_WORDS other words
-    between two of them, and has `least_words` words. Every passage of 2 * RUN_WORDS - 1
-    words or more that was copied unchanged is found to its first and last word.
-
-    Returns a row for each such passage: doc_id, first_word (from 0), n_words, first_doc_id
-    (the first document that holds its first run) and kept (whether all its compared runs are
-    the first of their kind, so that it stays when repeats are removed). Documents without
-    repeated passages, and null or empty texts, give no row. Ids must lie within 39 bits,
-    and texts may have 16 million words.
-
-    1. A sample of all runs, chosen by their words, shows where documents share passages.
-    2. Where such a sample is the first or last of a passage, every run near it is compared,
-       in all documents that hold the sample. This gives the passages' borders. Between
-       samples nothing more needs comparing, so long copies cost no more than their samples.
+    `docs` has doc_id and text; other columns are not read. Words are runs of characters other
+    than ASCII white space, with A-Z lower-cased. Texts are cut into paragraphs at borders
+    chosen by the words themselves, as copied passages often stand inside another paragraph.
+    Paragraphs are linked if the Jaccard similarity of their runs of SHINGLE_WORDS words is at
+    least `bands.similarity`, and components of links that reach several documents are repeats.
+
+    Returns the runs of repeated paragraphs that have `least_words` words: doc_id, first_word
+    (from 0), n_words, first_doc_id (the smallest doc_id that holds its first paragraph) and
+    kept (whether its paragraphs are the first of their components, so that they stay when
+    repeats are removed). A run of which only a part is kept gives a row for each part. Runs of 51 words or more
+    that were copied unchanged give a row in each document, but for the rare ones of which whole
+    paragraphs cover fewer than `least_words`; up to EDGE_WORDS words at either end may be left
+    out, and a few own words beside a passage be taken in. Shorter copies are found in part.
+    Documents without repeated passages, null or empty texts and rows without doc_id give no
+    row. Rows that repeat a doc_id are taken for copies of one document.
+
+    1. Each document's buckets show which of them other documents share.
+    2. Only paragraphs in shared buckets are sketched, compared on full sets and grouped.
     """
-    texts = docs.select("doc_id", "text")
-
-    def rows(block: pa.RecordBatch, found: Words, hashes: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
-        at = np.flatnonzero(chosen)
-        row = np.searchsorted(found.first, at, side="right") - 1
-        names = block.column("doc_id").to_numpy(zero_copy_only=False)[row].astype(np.int64)
-        ids = (names << _WORD_BITS) + at - found.first[row]
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes[at].view(np.int64))], names=["id", "run"])
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             found = words(block.column("text").to_pylist())
-            hashes, whole = runs(found)
-            yield rows(block, found, hashes, sampled(hashes, whole))
+            starts, ends = paragraphs(found)
+            buckets = _buckets(*paragraph_shingles(found, starts, ends), bands)
+            row = np.searchsorted(found.first, starts, side="right") - 1
+            names = np.repeat(block.column("doc_id").to_numpy()[row], bands.bands)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(buckets.ravel())], names=["doc_id", "bucket"])
 
-    def nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             found = words(block.column("text").to_pylist())
-            hashes, whole = runs(found)
-            places = block.column("places")
-            at = places.flatten().to_numpy() + np.repeat(found.first[:-1], places.value_lengths().to_numpy())
-            near = np.zeros(len(hashes), dtype=bool)
-            for k in range(1 - RUN_WORDS, RUN_WORDS):
-                near[np.clip(at + k, 0, len(hashes) - 1)] = True
-            yield rows(block, found, hashes, near & whole)
-
-    samples = materialize(texts.mapInArrow(sample, _RUNS), "sampled_runs")
-    shared = materialize(_in_several_documents(samples, "shared_samples"), "samples_in_passages")
-    neighbours = Window.partitionBy(_doc_of("id")).orderBy("id")
-    joined = (F.col("id") - F.lag("id").over(neighbours) < 2 * RUN_WORDS) & (F.lead("id").over(neighbours) - F.col("id") < 2 * RUN_WORDS)
-    outer = shared.withColumn("inner", F.coalesce(joined, F.lit(False))).where("not inner").select("run").distinct()
-    word = F.col("id").bitwiseAND(F.lit((1 << _WORD_BITS) - 1))
-    places = (
-        shared.join(broadcast_if_small(materialize(outer, "outer_samples")), "run")
-        .groupBy(_doc_of("id").alias("doc_id"))
-        .agg(F.collect_list(word).alias("places"))
+            starts, ends = paragraphs(found)
+            row = np.searchsorted(found.first, starts, side="right") - 1
+            buckets = _buckets(*paragraph_shingles(found, starts, ends), bands)
+            shared = np.zeros(len(starts), dtype=bool)
+            of_row = np.searchsorted(row, np.arange(block.num_rows + 1))
+            for k, wanted in enumerate(block.column("shared")):
+                own = slice(of_row[k], of_row[k + 1])
+                shared[own] = np.isin(buckets[own], wanted.values.to_numpy()).any(axis=1)
+            starts, ends, row = starts[shared], ends[shared], row[shared]
+            flat, sizes = _distinct(*paragraph_shingles(found, starts, ends))
+            names, first = block.column("doc_id").to_numpy()[row], starts - found.first[row]
+            ids = mix(mix(names.astype(np.uint64)) + first.astype(np.uint64)).view(np.int64)
+            out = sketched(ids, flat, sizes, bands)
+            sets = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat.view(np.int64))
+            more = {"doc_id": pa.array(names), "start": pa.array(first), "end": pa.array(first + ends - starts), "shingles": sets}
+            yield pa.RecordBatch.from_arrays([*out.columns, *more.values()], names=[*out.schema.names, *more])
+
+    placed = materialize(texts.mapInArrow(place, "doc_id long, bucket long"), "paragraph_buckets")
+    shared = (
+        placed.groupBy("bucket")
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first != last")
+        .select("bucket")
+    )
+    wanted = materialize(
+        placed.join(shared, "bucket").groupBy("doc_id").agg(F.collect_set("bucket").alias("shared")), "shared_buckets"
+    )
+    sharing = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
+    candidates = materialize(
+        sharing.join(wanted, "doc_id").mapInArrow(
+            sketch, f"{SKETCH}, doc_id long, start long, end long, shingles array<long>"
+        ),
+        "shared_paragraphs",
+    )
+    components = similar_components(
+        candidates.select("id", "n", "print_a", "print_b", "buckets", "bits"),
+        lambda ids: candidates.select("id", "shingles").join(ids, "id", "left_semi"),
+        bands,
+    )
+    grouped = materialize(candidates.select("id", "doc_id", "start", "end").join(components, "id"), "grouped_paragraphs")
+    repeats = (
+        grouped.groupBy("component")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        .where("first_doc_id != last")
+        .drop("last")
     )
-    near = materialize(texts.join(places, "doc_id").mapInArrow(nearby, _RUNS), "runs_nearby")
-
-    repeated = shared.union(_in_several_documents(near, "shared_runs")).select("id", "first", _doc_of("id").alias("doc_id"), word.alias("start"))
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) >= 2 * RUN_WORDS, F.lit(True))
+    touching = F.coalesce(F.col("start") <= F.lag("end").over(in_order), F.lit(False))
+    alike = F.coalesce(F.col("kept") == F.lag("kept").over(in_order), F.lit(False))
+    whole_run = Window.partitionBy("doc_id", "run")
+    number = lambda begins: F.sum((~begins).cast("int")).over(in_order)
     return (
-        repeated.withColumn("apart", apart)
-        .withColumn("passage", F.sum(F.col("apart").cast("int")).over(in_order))
-        .groupBy("doc_id", "passage")
+        grouped.join(repeats, "component")
+        .withColumn("kept", F.col("first_doc_id") == F.col("doc_id"))
+        .select("*", touching.alias("touching"), (touching & alike).alias("joined"))
+        .select("*", number(F.col("touching")).alias("run"), number(F.col("joined")).alias("passage"))
+        .groupBy("doc_id", "run", "passage", "kept")
         .agg(
             F.min("start").alias("first_word"),
-            (F.max("start") - F.min("start") + RUN_WORDS).alias("n_words"),
-            _doc_of(F.min(F.struct("start", "first"))["first"]).alias("first_doc_id"),
-            F.every(F.col("first") == F.col("id")).alias("kept"),
+            F.max("end").alias("end"),
+            F.min_by("first_doc_id", "start").alias("first_doc_id"),
         )
-        .where(F.col("n_words") >= least_words)
-        .drop("passage")
+        .withColumn("run_words", F.max("end").over(whole_run) - F.min("first_word").over(whole_run))
+        .where(F.col("run_words") >= least_words)
+        .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "first_doc_id", "kept")
     )

@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from keytrail.llm import byte_bpe, contamination, languages, line_duplicates, near_duplicates, passages, queries, toxicity
+from keytrail.llm.words import words
 
 SCHEMA = "doc_id long, text string, id long, n string, bits int, lines string"
 LONG = " ".join(f"word{k}" for k in range(400))
@@ -112,31 +113,47 @@ def test_texts_decode_to_themselves(docs, rank_path):
 def test_passages_in_different_documents(spark):
     passage = " ".join(" ".join(f"p{s}w{k}" for k in range(12)) + "." for s in range(5))
     texts = {1: f"Own words before {passage} and after.", 2: f"Quite another start\n{passage}", 3: LONG, 4: None, 5: "", 6: passage.split(".")[2] + "."}
-    found = {r.doc_id: r for r in passages.repeated_passages(table(spark, texts)).collect()}
-    assert set(found) == {1, 2}
-    assert found[1].kept and found[2].first_doc_id == 1 and not found[2].kept
-    assert [(found[k].first_word, found[k].n_words) for k in (1, 2)] == [(3, 60), (3, 60)]
+    found = passages.repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_doc_id, r.kept) for r in found} == {(1, 1, True), (2, 1, False)}
+    assert len(found) == 2 and len({(r.first_word, r.n_words) for r in found}) == 1
 
 
 def test_passages_in_texts_without_punctuation(spark):
-    # Each passage of 20 to 50 words stands in two texts, at different places; text 99 and 199 repeat one word.
+    # Each passage of 51 to 81 words stands in two texts, at different places; text 99 and 199 repeat one word.
     own = lambda doc, n: " ".join(f"d{doc}w{k}" for k in range(n))
-    copied = {k: " ".join(f"p{k}w{i}" for i in range(20 + k)) for k in range(31)}
-    texts = {k: f"{own(k, k)} {p} {own(-k, 40)}" for k, p in copied.items()}
+    copied = {k: " ".join(f"p{k}w{i}" for i in range(51 + k)) for k in range(31)}
+    texts = {k: f"{own(k, k)} {p} {own(-k - 1, 40)}" for k, p in copied.items()}
     texts |= {100 + k: f"{own(100 + k, 60 - k)} {p}" for k, p in copied.items()}
-    texts |= {99: "again " * 70, 199: f"{own(199, 5)} {'again ' * 60}"}
-    found = {r.doc_id: (r.first_word, r.n_words, r.first_doc_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
-    assert found == {
-        **{k: (k, 20 + k, k) for k in copied}, **{100 + k: (60 - k, 20 + k, k) for k in copied},
-        99: (0, 70, 99), 199: (5, 60, 99),
-    }
+    texts |= {99: "again " * 70, 199: f"{own(199, 5)} {'again ' * 60}", 300: own(300, 500)}
+    found = {r.doc_id: r for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert set(found) == set(texts) - {300}
+    assert (found[99].first_word, found[99].n_words) == (0, 70)
+    for k in copied:
+        for doc, start in ((k, k), (100 + k, 60 - k)):
+            row = found[doc]
+            assert row.first_doc_id == k and row.kept == (doc == k)
+            # Similar paragraphs may differ by a few words at the passage's ends.
+            assert start - 5 <= row.first_word < start + passages.BORDER_WORDS
+            assert start + 51 + k - passages.EDGE_WORDS <= row.first_word + row.n_words <= start + 51 + k + 5
 
 
 def test_copied_passages_with_a_changed_word(spark):
-    text = [f"p{k}" for k in range(60)]
-    changed = " ".join([*text[:25], "other", *text[26:]])
+    text = [f"p{k}" for k in range(200)]
+    changed = " ".join([*text[:100], "other", *text[101:]])
     found = passages.repeated_passages(table(spark, {1: " ".join(text), 2: changed})).collect()
-    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(1, 0, 60), (2, 0, 60)}
+    for doc in (1, 2):
+        covered = {k for r in found if r.doc_id == doc for k in range(r.first_word, r.first_word + r.n_words)}
+        assert len(covered) >= 200 - 2 * passages.EDGE_WORDS and {0, 199} <= covered
+
+
+def test_paragraphs_do_not_depend_on_the_texts_beside_them():
+    texts = [LONG, "a b", None, "x y z " * 30, " ".join(f"w{k % 37}" for k in range(300))]
+    cut = lambda some: [tuple(x.tolist() for x in passages.paragraphs(words([t]))) for t in some]
+    together = words(texts)
+    starts, ends = passages.paragraphs(together)
+    for row, alone in enumerate(cut(texts)):
+        own = (starts >= together.first[row]) & (starts < together.first[row + 1])
+        assert ((starts[own] - together.first[row]).tolist(), (ends[own] - together.first[row]).tolist()) == alone
 
 
 def test_languages_and_toxicity(spark):
