@@ -33,8 +33,9 @@ def paragraphs(found: Words) -> tuple[np.ndarray, np.ndarray]:
 
     A border stands where the hash of the next words is the smallest of BORDER_WORDS
     neighbours, so it depends on the words nearby only: a passage has the same borders in
-    every text. A paragraph runs from a border to the next that is SHINGLE_WORDS away.
-    In a run of one repeated word only the first place can be a border.
+    every text. A paragraph runs from one border to the next; those of fewer than
+    SHINGLE_WORDS words are left out. In a run of one repeated word only the first place
+    can be a border.
     """
     n = len(found.hashes)
     if not n:
@@ -57,8 +58,7 @@ def paragraphs(found: Words) -> tuple[np.ndarray, np.ndarray]:
         border[1:] &= marks[1:] != marks[:-1]
     border[found.first[:-1][np.diff(found.first) > 0]] = True
     starts = np.flatnonzero(border)
-    following = np.append(starts, n)[np.searchsorted(starts, starts + SHINGLE_WORDS)]
-    ends = np.minimum(following, text_ends[starts])
+    ends = np.append(starts[1:], n)
     long = ends - starts >= SHINGLE_WORDS
     return starts[long], ends[long]
 
@@ -95,15 +95,16 @@ def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int =
     Paragraphs are linked if the Jaccard similarity of their runs of SHINGLE_WORDS words is at
     least `bands.similarity`, and components of links that reach several documents are repeats.
 
-    Returns the runs of repeated paragraphs that have `least_words` words: doc_id, first_word
-    (from 0), n_words, first_doc_id (the smallest doc_id that holds its first paragraph) and
-    kept (whether its paragraphs are the first of their components, so that they stay when
-    repeats are removed). A run of which only a part is kept gives a row for each part. Runs of 51 words or more
-    that were copied unchanged give a row in each document, but for the rare ones of which whole
-    paragraphs cover fewer than `least_words`; up to EDGE_WORDS words at either end may be left
-    out, and a few own words beside a passage be taken in. Shorter copies are found in part.
-    Documents without repeated passages, null or empty texts and rows without doc_id give no
-    row. Rows that repeat a doc_id are taken for copies of one document.
+    Returns the runs of neighbouring repeated paragraphs that have `least_words` words: doc_id,
+    first_word (from 0), n_words, first_doc_id (the smallest doc_id that holds its first
+    paragraph) and kept (whether its paragraphs are the first of their components, so that they
+    stay when repeats are removed). A run of which only
+    a part is kept gives a row for each part. Runs of 51 words or more that were copied unchanged
+    give a row in each document, but for the rare ones of which whole paragraphs cover fewer than
+    `least_words`; up to EDGE_WORDS words at either end may be left out, and a few own words
+    beside a passage be taken in. Shorter copies are found in part. Documents without repeated
+    passages, null or empty texts and rows without doc_id give no row. Rows that repeat a doc_id
+    are taken for copies of one document.
 
     1. Each document's buckets show which of them other documents share.
     2. Only paragraphs in shared buckets are sketched, compared on full sets and grouped.
@@ -130,13 +131,17 @@ def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int =
             for k, wanted in enumerate(block.column("shared")):
                 own = slice(of_row[k], of_row[k + 1])
                 shared[own] = np.isin(buckets[own], wanted.values.to_numpy()).any(axis=1)
+            following = np.append(starts[1:], len(found.hashes))[shared]
             starts, ends, row = starts[shared], ends[shared], row[shared]
             flat, sizes = _distinct(*paragraph_shingles(found, starts, ends))
             names, first = block.column("doc_id").to_numpy()[row], starts - found.first[row]
             ids = mix(mix(names.astype(np.uint64)) + first.astype(np.uint64)).view(np.int64)
             out = sketched(ids, flat, sizes, bands)
             sets = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), flat.view(np.int64))
-            more = {"doc_id": pa.array(names), "start": pa.array(first), "end": pa.array(first + ends - starts), "shingles": sets}
+            more = {
+                "doc_id": pa.array(names), "start": pa.array(first), "end": pa.array(first + ends - starts),
+                "next": pa.array(first + following - starts), "shingles": sets,
+            }
             yield pa.RecordBatch.from_arrays([*out.columns, *more.values()], names=[*out.schema.names, *more])
 
     placed = materialize(texts.mapInArrow(place, "doc_id long, bucket long"), "paragraph_buckets")
@@ -152,7 +157,7 @@ def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int =
     sharing = texts.join(broadcast_if_small(wanted.select("doc_id")), "doc_id", "left_semi")
     candidates = materialize(
         sharing.join(wanted, "doc_id").mapInArrow(
-            sketch, f"{SKETCH}, doc_id long, start long, end long, shingles array<long>"
+            sketch, f"{SKETCH}, doc_id long, start long, end long, next long, shingles array<long>"
         ),
         "shared_paragraphs",
     )
@@ -161,7 +166,7 @@ def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int =
         lambda ids: candidates.select("id", "shingles").join(ids, "id", "left_semi"),
         bands,
     )
-    grouped = materialize(candidates.select("id", "doc_id", "start", "end").join(components, "id"), "grouped_paragraphs")
+    grouped = materialize(candidates.select("id", "doc_id", "start", "end", "next").join(components, "id"), "grouped_paragraphs")
     repeats = (
         grouped.groupBy("component")
         .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
@@ -169,7 +174,7 @@ def repeated_passages(docs: DataFrame, bands: Bands = BANDS, least_words: int =
         .drop("last")
     )
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    touching = F.coalesce(F.col("start") <= F.lag("end").over(in_order), F.lit(False))
+    touching = F.coalesce(F.col("start") <= F.lag("next").over(in_order), F.lit(False))
     alike = F.coalesce(F.col("kept") == F.lag("kept").over(in_order), F.lit(False))
     whole_run = Window.partitionBy("doc_id", "run")
     number = lambda begins: F.sum((~begins).cast("int")).over(in_order)

@@ -143,7 +143,7 @@ def test_copied_passages_with_a_changed_word(spark):
     found = passages.repeated_passages(table(spark, {1: " ".join(text), 2: changed})).collect()
     for doc in (1, 2):
         covered = {k for r in found if r.doc_id == doc for k in range(r.first_word, r.first_word + r.n_words)}
-        assert len(covered) >= 200 - 2 * passages.EDGE_WORDS and {0, 199} <= covered
+        assert len(covered) >= 200 - 2 * passages.EDGE_WORDS and {0, 199 - passages.SHINGLE_WORDS + 1} <= covered
 
 
 def test_paragraphs_do_not_depend_on_the_texts_beside_them():
