@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import re
 
 import numpy as np
 import pytest
@@ -69,6 +70,22 @@ def test_nearest_vectors(spark, n):
     assert {tuple(r) for r in found} == expected
 
 
+def test_vector_search_is_spread_over_tasks(spark, monkeypatch):
+    for name, most in {"GROUP_VECTORS": 64, "GROUP_QUERIES": 32, "BLOCK_VECTORS": 16, "BLOCK_QUERIES": 8, "STEP": 50}.items():
+        monkeypatch.setattr(nearest, name, most)
+    values = np.random.default_rng(2).integers(-3, 4, size=(500, 6))  # few values make ties
+    table = spark.createDataFrame([(k, [x / 64 for x in v]) for k, v in enumerate(values.tolist())], "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, table["vec_id"] % 5 == 0, k=7)
+    scores = values @ values.T
+    expected = {}
+    for q in range(0, 500, 5):
+        order = [k for k in np.lexsort((np.arange(500), -scores[q])) if k != q][:7]
+        expected |= {(q, rank + 1): (k, scores[q, k]) for rank, k in enumerate(order)}
+    assert {(r.query_id, r.rank): (r.vec_id, r.score) for r in found.collect()} == expected
+    # Vectors of one length don't all meet in one task.
+    assert re.search(r"hashpartitioning\(size#\d+, row#\d+L?, column#\d+L?", found._jdf.queryExecution().toString())
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(100, 160)]
     star = [(1000, k) for k in range(500, 700)]
