@@ -77,13 +77,17 @@ def _parents(digests: str, unfinished: Column) -> Column:
 
 
 def _hashed_blocks(numbered: DataFrame, carried: list[str], levels: int) -> DataFrame:
-    """One row for each block of leaves: its leaves with their proofs, and the digest on top of them."""
-    width = FANOUT**levels
-    blocks = numbered.groupBy("tree", "total", F.expr(f"number div {width}").alias("block")).agg(
+    """One row for each block of leaves: its leaves in order, and a list of digests for each level up to the one on top."""
+    blocks = numbered.groupBy("tree", "total", F.expr(f"number div {FANOUT**levels}").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("number", "leaf", *carried))).alias("leaves"))
     blocks = blocks.withColumn("level0", F.col("leaves.leaf"))
     for level in range(levels):
         blocks = blocks.withColumn(f"level{level + 1}", _parents(f"level{level}", F.col("total") > FANOUT**level))
+    return blocks
+
+
+def _proven(carried: list[str], levels: int) -> Column:
+    """The leaves of a hashed block, each with its proof up to the top of the block."""
 
     def proof(at: Column) -> Column:
         steps = []
@@ -93,8 +97,7 @@ def _hashed_blocks(numbered: DataFrame, carried: list[str], levels: int) -> Data
             steps.append(F.when(F.col("total") > FANOUT**level, step))
         return F.filter(F.array(*steps), lambda s: s.isNotNull())
 
-    proven = F.transform("leaves", lambda x, at: F.struct(x["leaf"].alias("leaf"), *[x[c].alias(c) for c in carried], proof(at).alias("proof")))
-    return blocks.select("tree", "total", "block", F.col(f"level{levels}")[0].alias("top"), proven.alias("leaves"))
+    return F.transform("leaves", lambda x, at: F.struct(x["leaf"].alias("leaf"), *[x[c].alias(c) for c in carried], proof(at).alias("proof")))
 
 
 def _exchanged(blocks: DataFrame, levels: int) -> DataFrame:
@@ -128,14 +131,21 @@ def _exchanged(blocks: DataFrame, levels: int) -> DataFrame:
     return nodes.drop("blocks")
 
 
-def _trees(leaves: DataFrame, order: list[str], carried: list[str], levels: int) -> DataFrame:
-    """Every leaf with the top of its tree and its proof. `leaves` has tree, leaf, the columns of `order` and `carried`."""
-    blocks = materialize(_hashed_blocks(_numbered(leaves, order), carried, levels), "blocks")
-    tops = _exchanged(blocks, levels).select(F.col("tree").alias("of"), "block", F.col("top").alias("tree_top"), "path")
-    tops = broadcast_if_small(materialize(tops, "tops"), most=FANOUT**3)
-    same = blocks["tree"].eqNullSafe(tops["of"]) & (blocks["block"] == tops["block"])
-    return blocks.join(tops, same).select("tree", F.col("tree_top").alias("top"), "path", F.inline("leaves")).select(
+def _trees(leaves: DataFrame, order: list[str], carried: list[str], levels: int) -> tuple[DataFrame, DataFrame]:
+    """Every leaf with the top of its tree and its proof, and the tops alone as (tree, top).
+
+    `leaves` has tree, leaf, the columns of `order` and `carried`. Proofs are far larger than leaves.
+    They are made block by block as they are read, and never stored.
+    """
+    numbered = _numbered(leaves, order)
+    hashed = _hashed_blocks(numbered, [], levels).select("tree", "total", "block", F.col(f"level{levels}")[0].alias("top"))
+    tops = _exchanged(materialize(hashed, "blocks"), levels).select(F.col("tree").alias("of"), "block", F.col("top").alias("tree_top"), "path")
+    tops = materialize(tops, "tops")
+    blocks, beside = _hashed_blocks(numbered, carried, levels), broadcast_if_small(tops, most=FANOUT**3)
+    same = blocks["tree"].eqNullSafe(beside["of"]) & (blocks["block"] == beside["block"])
+    proven = blocks.join(beside, same).select("tree", F.col("tree_top").alias("top"), "path", F.inline(_proven(carried, levels))).select(
         "tree", "top", "leaf", *carried, F.concat("proof", "path").alias("proof"))
+    return proven, tops.select(F.col("of").alias("tree"), F.col("tree_top").alias("top")).distinct()
 
 
 def manifest(docs: DataFrame, carried: tuple[str, ...] = (), levels: int = BLOCK_LEVELS) -> DataFrame:
@@ -151,11 +161,11 @@ def manifest(docs: DataFrame, carried: tuple[str, ...] = (), levels: int = BLOCK
     gives the root again, and another one if the document has changed. No documents give no rows.
     """
     leaves = materialize(docs.select(F.col("source").alias("tree"), leaf().alias("leaf"), "doc_id", *carried), "leaves")
-    by_source = materialize(_trees(leaves, ["doc_id", "leaf"], ["doc_id", *carried], levels), "source_trees")
-    tops = by_source.select("tree", "top").distinct()
-    sources = _trees(
+    by_source, tops = _trees(leaves, ["doc_id", "leaf"], ["doc_id", *carried], levels)
+    sources, _ = _trees(
         tops.select(F.lit(0).alias("tree"), F.col("top").alias("leaf"), F.col("tree").alias("source")), ["source"], ["source"], levels
-    ).select("source", F.col("top").alias("root"), F.col("proof").alias("above"))
+    )
+    sources = sources.select("source", F.col("top").alias("root"), F.col("proof").alias("above"))
     sources = broadcast_if_small(materialize(sources, "sources"), most=FANOUT**3)
     return by_source.join(sources, by_source["tree"].eqNullSafe(sources["source"])).select(
         "doc_id", "source", "leaf", F.col("top").alias("subroot"), "root", F.concat("proof", "above").alias("proof"), *carried)

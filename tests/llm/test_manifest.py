@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from keytrail.llm import manifest as merkle
 from keytrail.llm.manifest import folded, leaf, manifest, siblings
 
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
@@ -69,3 +70,12 @@ def test_a_single_document_is_the_root(spark):
     only = manifest(docs).first()
     assert only.leaf == only.subroot == only.root and only.proof == []
     assert manifest(docs.limit(0)).collect() == []
+
+
+def test_proofs_are_not_stored(spark, monkeypatch):
+    stored, write = [], merkle.materialize
+    monkeypatch.setattr(merkle, "materialize", lambda table, name: stored.append(table.schema.simpleString()) or write(table, name))
+    docs = spark.range(300).selectExpr("id AS doc_id", "'a' AS source", "'de' AS lang", "1L AS n_chars", "'x' AS text")
+    # Only the few sources keep theirs.
+    assert manifest(docs).count() == 300
+    assert [schema for schema in stored if "leaves" in schema or "doc_id" in schema and "proof" in schema] == []
