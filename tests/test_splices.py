@@ -5,8 +5,9 @@ import random
 import pytest
 
 from keytrail import schemas
-from keytrail.functions.splices import LengthAfter, Move, Pieces, Splice
-from keytrail.operators.replay import replay
+from keytrail.functions.edits import with_edits
+from keytrail.functions.splices import LengthAfter, Move, Pieces, Splice, written
+from keytrail.operators.replay import begun_texts, edit_chunks, replay
 
 from .bruteforce import distinct_events, replay_all, replay_session
 
@@ -61,3 +62,21 @@ def test_edits_of_unusual_kinds(spark):
     rows = [("s", k, 0, 0, 0, act, "q", "q", text, p, 1) for k, (act, text, p) in enumerate(edits, 1)]
     found = replay(spark.createDataFrame(rows, schemas.KEYSTROKES)).first().revealed_text
     assert found == replay_session(edits)
+
+
+def test_edits_of_an_empty_text():
+    source = random.Random(3)
+    for _ in range(200):
+        edits, text = random_edits(source, 30), ""
+        for edit in edits:
+            text = apply(text, edit)
+        moves = {k: e for k, e in enumerate(edits) if isinstance(e, Move)}
+        columns = zip(*[(0, 0, "") if k in moves else e for k, e in enumerate(edits)])
+        assert written(*columns, moves) == text
+
+
+def test_only_later_chunks_keep_their_edits(spark):
+    columns = "id string, event_id long, activity string, text_change string, cursor_position long"
+    events = spark.createDataFrame([("a", 1, "Input", "x", 1), ("a", 2, "Input", "yz", 3), ("a", 5, "Input", "w", 4)], columns)
+    chunks = begun_texts(edit_chunks(with_edits(events), chunk_size=4))
+    assert sorted((r.node, r.text, r.inserted, r.edits is None) for r in chunks.collect()) == [(0, "xyz", 3, True), (1, None, 1, False)]
