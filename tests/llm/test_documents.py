@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -203,3 +204,10 @@ def test_empty_tables(spark, rank_path):
     model = languages.fit(none, none)
     assert languages.identify(none, model).isEmpty()
     assert toxicity.score(none, toxicity.fit(none, none, model)).isEmpty()
+
+
+def test_buckets_need_no_other_minima():
+    hashes, starts = np.random.default_rng(1).integers(0, 2**63, 300, dtype=np.uint64), np.arange(0, 300, 20)
+    few = passages.BANDS.sketch(hashes, starts, for_buckets=True)
+    assert few.shape == (15, passages.BANDS.rows * passages.BANDS.bands)
+    assert (passages.BANDS.buckets(few) == passages.BANDS.buckets(passages.BANDS.sketch(hashes, starts))).all()
