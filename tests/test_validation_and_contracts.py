@@ -145,3 +145,13 @@ def test_approximate_queries_stay_within_bounds(spark, sf_mid):
     for r in jobs.approx_pause_quantiles(spark, sf_mid).collect():
         assert r.pause_p20 <= r.pause_p50 <= r.pause_p80
         assert math.isfinite(r.pause_p50)
+
+
+def test_clustered_events_are_deduplicated_in_their_ranges(spark, sf_small, workdir):
+    raw = tables.keystrokes(spark, sf_small)
+    written = ingest.write_clustered(raw.union(raw), f"{workdir}/events", partitions=5)
+    assert written.count() == raw.select("id", "event_id").distinct().count()
+    spans = written.groupBy(F.input_file_name().alias("file")).agg(
+        F.min(F.struct("id", "event_id")).alias("first"), F.max(F.struct("id", "event_id")).alias("last"))
+    ordered = spans.orderBy("first").collect()
+    assert len(ordered) > 1 and all(a["last"] < b["first"] for a, b in zip(ordered, ordered[1:]))
