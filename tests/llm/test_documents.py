@@ -173,6 +173,17 @@ def test_languages_and_toxicity(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and scores[1000] == scores[1001]
 
 
+def test_models_learn_from_all_texts(spark):
+    # Made-up texts: each class has eight words, of which the first few texts hold only some.
+    kinds = [("aa", 1, "abcab"), ("bb", 1, "mnomn"), ("aa", 0, "xyzxy"), ("bb", 0, "tuvtu")]
+    rows = [(k, f"{kinds[k % 4][2]}{'efghijkl'[k // 4 % 8] * 3}", *kinds[k % 4][:2]) for k in range(3200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(3, "doc_id")
+    model = languages.fit(labelled, labelled, 1)
+    assert all(model.predict(text)[0] == lang for _, text, lang, _ in rows[:32])
+    scores = toxicity.fit(labelled, labelled, model, 1).score([text for _, text, _, _ in rows[:32]])
+    assert [int(s >= toxicity.THRESHOLD) for s in scores] == [toxic for *_, toxic in rows[:32]]
+
+
 def test_toxic_texts_to_learn_from_are_reduced_in_every_task(spark):
     known = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 10 == 0).cast("int").alias("toxic"))
     chosen = toxicity.smallest_hashes(known, [0, 1], 300)
